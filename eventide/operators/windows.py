@@ -100,7 +100,7 @@ def tumbling_distinct(df: DataFrame, ts: str, keys: Sequence[str], value: str,
     ever holds a window's whole set of values.
     """
     window = F.window(ts, spark_interval(size))
-    distinct_pairs = df.groupBy(window.alias("window"), *_cols(keys), F.col(value)).agg()
+    distinct_pairs = df.select(window.alias("window"), *_cols(keys), F.col(value)).distinct()
     return (distinct_pairs.groupBy("window", *_cols(keys))
             .agg(F.count(F.lit(1)).alias(count_name))
             .select(window_end_of(), *_cols(keys), count_name))

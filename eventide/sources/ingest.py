@@ -181,3 +181,51 @@ def publish_market_events(spark: SparkSession, data_dir: str, out_dir: str) -> d
     path = f"{out_dir}/market_events"
     sinks.write_table(rows, path)
     return {"rows": path}
+
+
+# ---------------------------------------------------------------- DuckDB statements
+
+# Strict parse of a log line in DuckDB: split on single spaces keeping empty
+# fields, at least seven fields, field 3 exactly dd/MM/yyyy:HH:mm:ss.
+ACCESS_PARSE_SQL = """
+SELECT line, f, len(f) AS n,
+       CASE WHEN len(f) >= 7
+             AND regexp_full_match(f[4], '[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN try_strptime(f[4], '%d/%m/%Y:%H:%M:%S') END AS ts
+FROM (SELECT line, string_split(line, ' ') AS f FROM access_log)
+"""
+
+INGEST_ACCESS_LOG_SQL = f"""
+SELECT f[1] AS ip, f[2] AS user_id, CAST(ts AS TIMESTAMP) AS ts, f[6] AS method, f[7] AS url
+FROM ({ACCESS_PARSE_SQL}) WHERE ts IS NOT NULL
+"""
+
+ACCESS_LOG_REJECTS_SQL = f"""
+SELECT line, CASE WHEN n < 7 THEN 'too_few_fields' ELSE 'bad_time' END AS reason
+FROM ({ACCESS_PARSE_SQL}) WHERE ts IS NULL
+"""
+
+INGEST_BEHAVIOR_LOG_SQL = """
+SELECT user_id, item_id, category_id, behavior, make_timestamp(ts_s * 1000000) AS ts
+FROM behavior_log
+WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND category_id IS NOT NULL
+  AND behavior IS NOT NULL AND ts_s IS NOT NULL
+"""
+
+INGEST_AD_CLICK_LOG_SQL = """
+SELECT user_id, ad_id, province, city, make_timestamp(ts_s * 1000000) AS ts
+FROM ad_click_log
+"""
+
+INGEST_ORDER_LOG_SQL = """
+SELECT order_id, event_type, tx_id, make_timestamp(ts_s * 1000000) AS ts
+FROM order_log WHERE event_type IN ('create', 'pay')
+"""
+
+INGEST_RECEIPT_LOG_SQL = """
+SELECT tx_id, pay_channel, make_timestamp(ts_s * 1000000) AS ts FROM receipt_log
+"""
+
+INGEST_MARKET_EVENTS_SQL = """
+SELECT user_id, behavior, channel, make_timestamp(ts_ms * 1000) AS ts FROM market_events
+"""
