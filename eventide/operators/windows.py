@@ -8,8 +8,11 @@ Sliding windows use the pane rewrite when ``size`` is a multiple of
 ``slide`` (Li et al., "No Pane, No Gain", SIGMOD Record 2005): rows are first
 counted per ``slide``-wide pane, with map-side partial aggregation, and only
 the pane counts are fanned out to the ``size / slide`` windows that contain
-them.  Fan-out then costs one row per (pane, key) instead of one row per
-event and window, which matters when each event lies in 60 or 120 windows.
+them.  The pane counts are shuffled once by (keys, time block of one window
+size), each pane to at most two blocks, and fanned out after the shuffle, so
+the windows of a block are summed in place: the shuffle carries about two rows
+per (pane, key) instead of one per window, which matters when each event lies
+in 60 or 120 windows.  A hot key is spread over its time blocks.
 """
 
 from __future__ import annotations
@@ -55,11 +58,19 @@ def sliding_count(df: DataFrame, ts: str, keys: Sequence[str], size: str | int,
     per_window = size_ms // slide_ms
     pane = F.floor(F.unix_millis(F.col(ts)) / F.lit(slide_ms)).alias("__pane")
     panes = df.groupBy(pane, *_cols(keys)).agg(F.count(F.lit(1)).alias("__n"))
-    fanned = panes.select(
-        F.explode(F.sequence(F.col("__pane") + F.lit(1),
-                             F.col("__pane") + F.lit(per_window))).alias("__end"),
-        *_cols(keys), "__n")
-    return (fanned.groupBy("__end", *_cols(keys))
+    # Window ``e`` (ending at e * slide) covers panes e - k .. e - 1 and belongs to
+    # block (e - 1) // k.  A pane feeds the windows of its own block and, unless it
+    # starts a block, of the next one, so each pane row is sent to at most two
+    # blocks and every window is summed where its block lives.
+    k = F.lit(per_window)
+    p = F.col("__pane")
+    blocks = F.array_distinct(F.array(F.floor(p / k), F.floor((p + k - F.lit(1)) / k)))
+    routed = (panes.withColumn("__block", F.explode(blocks))
+              .repartition(*_cols(keys), F.col("__block")))
+    fanned = (routed
+              .withColumn("__end", F.explode(F.sequence(p + F.lit(1), p + k)))
+              .where(F.floor((F.col("__end") - F.lit(1)) / k) == F.col("__block")))
+    return (fanned.groupBy("__block", "__end", *_cols(keys))
             .agg(F.sum("__n").cast("bigint").alias(count_name))
             .select(F.timestamp_millis(F.col("__end") * F.lit(slide_ms)).alias("window_end"),
                     *_cols(keys), count_name))
