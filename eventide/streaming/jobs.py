@@ -402,7 +402,8 @@ def reconcile_payments_stream_query(spark: SparkSession, data_dir: str) -> DataF
 
 
 def hot_items_changelog_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    base, replay = rp.prepare(spark, data_dir, "behavior_log", "hot_items_changelog")
+    base, replay = rp.prepare(spark, data_dir, "behavior_log", "hot_items_changelog",
+                              sentinel=False)
     run = _wait(start_hot_items_changelog(spark, rp.replay_stream(spark, replay, "behavior_log"),
                                           replay.delay_ms, base))
     return spark.read.parquet(run.outputs["hot_items_changelog"])

@@ -82,8 +82,12 @@ def _access_event_ms(line_col):
 
 
 def stage_replay(spark: SparkSession, data_dir: str, table: str, dest: str,
-                 chunks: int = 4) -> Replay:
-    """Cut ``table`` into ``chunks`` arrival-ordered files plus a sentinel file."""
+                 chunks: int = 4, sentinel: bool = True) -> Replay:
+    """Cut ``table`` into ``chunks`` arrival-ordered files plus a sentinel file.
+
+    Jobs in update mode emit as they go and need no sentinel
+    (``sentinel=False``); append-mode jobs need it to close their last windows.
+    """
     raw = read_raw(spark, data_dir, table)
     positioned = with_stored_position(raw)
     if table == "access_log":
@@ -103,9 +107,11 @@ def stage_replay(spark: SparkSession, data_dir: str, table: str, dest: str,
          .write.mode("append").parquet(dest))
         written += 1
         time.sleep(0.01)
-    sentinel = spark.createDataFrame([SENTINEL_ROWS[table]], RAW_SCHEMAS[table])
-    sentinel.coalesce(1).write.mode("append").parquet(dest)
-    return Replay(dest, delay + 1, written + 1)
+    if sentinel:
+        closing = spark.createDataFrame([SENTINEL_ROWS[table]], RAW_SCHEMAS[table])
+        closing.coalesce(1).write.mode("append").parquet(dest)
+        written += 1
+    return Replay(dest, delay + 1, written)
 
 
 def replay_stream(spark: SparkSession, replay: Replay, table: str) -> DataFrame:
@@ -116,10 +122,11 @@ def replay_stream(spark: SparkSession, replay: Replay, table: str) -> DataFrame:
 
 
 def prepare(spark: SparkSession, data_dir: str, table: str, job: str,
-            chunks: int = 4) -> tuple[str, Replay]:
+            chunks: int = 4, sentinel: bool = True) -> tuple[str, Replay]:
     """A fresh run folder for ``job`` with ``table`` staged under ``source_<table>``."""
     base = run_dir(spark, job)
-    return base, stage_replay(spark, data_dir, table, f"{base}/source_{table}", chunks)
+    return base, stage_replay(spark, data_dir, table, f"{base}/source_{table}", chunks,
+                              sentinel)
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
