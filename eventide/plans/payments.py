@@ -97,6 +97,20 @@ def reconciliation_by_channel_query(spark: SparkSession, data_dir: str) -> DataF
     return reconciliation_by_channel(pays, receipts)
 
 
+def unmatched_pays_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pays with no receipt within the tolerance: the unmatched-pay output."""
+    return (reconcile_payments_query(spark, data_dir)
+            .where(F.col("status") == F.lit(UNMATCHED_PAY))
+            .select("tx_id", "order_id", "pay_ts"))
+
+
+def unmatched_receipts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts with no pay within the tolerance: the unmatched-receipt output."""
+    pays, receipts = _inputs(spark, data_dir)
+    lonely = match_left(receipts, pays, "tx_id", "ts", DEFAULT_TOLERANCE, "left_anti")
+    return lonely.select("tx_id", "pay_channel", F.col("ts").alias("receipt_ts"))
+
+
 def write_reconciliation(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Write matched pairs, unmatched pays and unmatched receipts as three outputs."""
     return sinks.write_routed(reconcile_payments_query(spark, data_dir),
@@ -128,6 +142,15 @@ RECONCILE_PAYMENTS_SQL = _RECONCILE_TEMPLATE.format(cond="AND abs(r.ts_s - p.ts_
 
 RECONCILE_PAYMENTS_UNTIMED_SQL = _RECONCILE_TEMPLATE.format(cond="")
 
+UNMATCHED_PAYS_SQL = f"""
+SELECT tx_id, order_id, pay_ts FROM ({RECONCILE_PAYMENTS_SQL}) WHERE status = 'unmatched_pay'
+"""
+
+UNMATCHED_RECEIPTS_SQL = f"""
+SELECT tx_id, pay_channel, receipt_ts
+FROM ({RECONCILE_PAYMENTS_SQL}) WHERE status = 'unmatched_receipt'
+"""
+
 RECONCILIATION_BY_CHANNEL_SQL = """
 WITH pays AS (SELECT DISTINCT tx_id, ts_s FROM order_log
               WHERE event_type = 'pay' AND tx_id IS NOT NULL),

@@ -123,6 +123,12 @@ def page_views_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_views(_events(spark, data_dir))
 
 
+def page_views_salted_query(spark: SparkSession, data_dir: str,
+                            salt_buckets: int = 16) -> DataFrame:
+    """Hourly page views through the two-step salted count; equals ``page_views``."""
+    return page_views(_events(spark, data_dir), salt_buckets=salt_buckets)
+
+
 def unique_visitors_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return unique_visitors(_events(spark, data_dir))
 
