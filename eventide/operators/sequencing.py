@@ -68,25 +68,29 @@ def first_following(df: DataFrame, keys: Sequence[str], ts: str, order_cols: Seq
 
     Rows are ordered by ``order_cols`` ascending (``ts`` first, then tie
     breakers such as a sequence number or an event-kind rank); "after" means a
-    strictly larger order tuple within the same key.  Target rows are
-    dropped from the output; non-target rows gain ``name`` (NULL when no target
+    strictly larger order tuple within the same key.  Target rows are dropped
+    from the output; non-target rows gain ``name`` (NULL when no target
     follows).
+
+    Only the time of that first target is returned, and it is the smallest
+    target time among the rows after the row, so plain minimums of a timestamp
+    suffice (hash-aggregated, no struct ordering): the ordered window decides
+    which rows count as "after" inside a bucket, and every row of a later bucket
+    is after it anyway.
     """
-    order_struct = F.struct(*[F.col(c) for c in order_cols])
     tagged = (df.withColumn(_SPLIT, _split_col(ts, split))
               .withColumn("__target", is_target)
-              .withColumn("__tkey", F.when(F.col("__target"), order_struct)))
+              .withColumn("__tts", F.when(F.col("__target"), F.col(ts))))
     part = [*keys, _SPLIT]
     later_first = [F.col(c).desc() for c in order_cols]
     after_row = (Window.partitionBy(*part).orderBy(*later_first)
                  .rowsBetween(Window.unboundedPreceding, -1))
-    local = tagged.withColumn("__local", F.min("__tkey").over(after_row))
-    per_split = local.groupBy(*part).agg(F.min("__tkey").alias("__split_min"))
+    local = tagged.withColumn("__local", F.min("__tts").over(after_row))
+    per_split = tagged.groupBy(*part).agg(F.min("__tts").alias("__split_min"))
     later_splits = (Window.partitionBy(*keys).orderBy(F.col(_SPLIT).desc())
                     .rowsBetween(Window.unboundedPreceding, -1))
     carry = per_split.select(*part, F.min("__split_min").over(later_splits).alias("__carry"))
     rows = local.where(~F.col("__target"))
     joined = _null_safe_join(rows, carry, part)
-    first = F.coalesce(F.col("__local"), F.col("__carry"))
-    return (joined.withColumn(name, first.getField(order_cols[0]))
-            .drop("__target", "__tkey", "__local", "__carry", _SPLIT))
+    return (joined.withColumn(name, F.coalesce(F.col("__local"), F.col("__carry")))
+            .drop("__target", "__tts", "__local", "__carry", _SPLIT))
