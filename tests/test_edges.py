@@ -250,3 +250,19 @@ def test_parsing_does_not_depend_on_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert row.s == int((dt.datetime(2024, 3, 8, 10, 0, 5) - dt.datetime(1970, 1, 1))
                         .total_seconds())
+
+
+def test_headerless_csv_is_read_with_declared_schema(spark, scratch):
+    from eventide.sources.ingest import ingest_behavior
+    from eventide.sources.tables import read_raw_csv, read_raw_lines
+
+    # made-up clickstream lines: a good row, a short row, a non-numeric id, a quote
+    path = f"{scratch}/behavior.csv"
+    with open(path, "w") as fh:
+        fh.write("1,42,7,pv,1709856016\n2,43,7,cart\nx,44,7,pv,1709856017\n3,45,7,\"pv,1709856018")
+    result = ingest_behavior(read_raw_csv(spark, path, "behavior_log"))
+    rows = result.rows.collect()
+    assert [(r.user_id, r.item_id, r.behavior) for r in rows] == [(1, 42, "pv"), (3, 45, '"pv')]
+    assert result.rejects.count() == 2
+    lines = read_raw_lines(spark, path)
+    assert lines.columns == ["line"] and lines.count() == 4
