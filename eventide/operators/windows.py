@@ -41,6 +41,17 @@ def tumbling_end(ts: str | Column, size: str | int) -> Column:
     return F.timestamp_millis((start_idx + F.lit(1)) * F.lit(size_ms))
 
 
+def _fan_out_partitions(df: DataFrame) -> int:
+    """Partitions for the pane-routing shuffle.
+
+    The routed rows are few bytes but expand ``size / slide`` times after the
+    shuffle, so letting adaptive execution size this exchange by its bytes
+    would squeeze the fan-out into a handful of tasks; it is fixed at the
+    session's shuffle partition count instead.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def sliding_count(df: DataFrame, ts: str, keys: Sequence[str], size: str | int,
                   slide: str | int, count_name: str = "cnt") -> DataFrame:
     """Rows per (sliding window, keys): ``window_end, *keys, cnt``.
@@ -66,7 +77,7 @@ def sliding_count(df: DataFrame, ts: str, keys: Sequence[str], size: str | int,
     p = F.col("__pane")
     blocks = F.array_distinct(F.array(F.floor(p / k), F.floor((p + k - F.lit(1)) / k)))
     routed = (panes.withColumn("__block", F.explode(blocks))
-              .repartition(*_cols(keys), F.col("__block")))
+              .repartition(_fan_out_partitions(df), *_cols(keys), F.col("__block")))
     fanned = (routed
               .withColumn("__end", F.explode(F.sequence(p + F.lit(1), p + k)))
               .where(F.floor((F.col("__end") - F.lit(1)) / k) == F.col("__block")))
