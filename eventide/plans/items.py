@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.durations import to_millis
 from eventide.functions.eventtime import utc_day
 from eventide.operators.ranking import ranked_list, top_n
 from eventide.operators.windows import sliding_count
@@ -66,24 +67,34 @@ def hot_categories(events: DataFrame, size: str = "1 hour", slide: str = "5 minu
                  [F.col("cnt").desc(), F.col("category_id").asc()], n)
 
 
-# Trending items stated in Spark SQL over a view of (item_id, behavior, ts).
+# Trending items stated in Spark SQL over a view of (item_id, behavior, ts).  Views
+# are counted per slide-wide pane (a tumbling window); pane counts are routed by
+# item, where even a hot item has at most one row per pane, and each pane count is
+# added to the size/slide hopping windows that contain it without another shuffle.
 HOT_ITEMS_SPARK_SQL = """
-WITH views AS (
-  SELECT window(ts, '{size}', '{slide}') AS w, item_id
+WITH panes AS (
+  SELECT window(ts, '{slide}').start AS pane_start, item_id, count(*) AS n
   FROM {view}
   WHERE behavior = 'pv'
+  GROUP BY window(ts, '{slide}'), item_id
+),
+routed AS (
+  SELECT /*+ REPARTITION({partitions}, item_id) */ * FROM panes
 ),
 counts AS (
-  SELECT w.end AS window_end, item_id, count(*) AS cnt
-  FROM views
-  GROUP BY w.end, item_id
+  SELECT window_end, item_id, sum(n) AS cnt
+  FROM routed
+  LATERAL VIEW explode(sequence(pane_start + INTERVAL '{slide}',
+                                pane_start + INTERVAL '{size}',
+                                INTERVAL '{slide}')) ends AS window_end
+  GROUP BY window_end, item_id
 ),
 ranked AS (
   SELECT window_end, item_id, cnt,
          row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id ASC) AS rnk
   FROM counts
 )
-SELECT window_end, item_id, cnt, CAST(rnk AS BIGINT) AS rnk
+SELECT window_end, item_id, CAST(cnt AS BIGINT) AS cnt, CAST(rnk AS BIGINT) AS rnk
 FROM ranked
 WHERE rnk <= {n}
 """
@@ -92,9 +103,16 @@ WHERE rnk <= {n}
 def hot_items_sql(spark: SparkSession, events: DataFrame, size: str = "1 hour",
                   slide: str = "5 minutes", n: int = 5,
                   view: str = "user_behavior") -> DataFrame:
-    """Trending items through ``spark.sql`` over a temp view named ``view``."""
+    """Trending items through ``spark.sql`` over a temp view named ``view``.
+
+    ``size`` must be a multiple of ``slide`` (hopping windows built from panes).
+    """
+    if to_millis(size) % to_millis(slide):
+        raise ValueError("size must be a multiple of slide")
     events.select("item_id", "behavior", "ts").createOrReplaceTempView(view)
-    return spark.sql(HOT_ITEMS_SPARK_SQL.format(size=size, slide=slide, view=view, n=n))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return spark.sql(HOT_ITEMS_SPARK_SQL.format(size=size, slide=slide, view=view, n=n,
+                                                partitions=partitions))
 
 
 def item_daily_behavior_counts(events: DataFrame) -> DataFrame:
