@@ -133,3 +133,30 @@ def test_changelog_applies_to_the_batch_ranking(spark):
     assert set(current) == {(r.window_end, r.item_id, r.cnt, r.rnk)
                             for r in expected.itertuples()}
     assert all(v == 1 for v in current.values())
+
+
+def test_click_cap_restart_neither_recounts_nor_repeats_warnings(spark, scratch):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    raw = with_stored_position(read_raw(spark, data_dir, "ad_click_log"))
+    total = raw.count()
+    disorder = replay.measured_disorder_ms(raw, F.col("ts_s") * 1000)
+    source = f"{scratch}/source"
+    schema = RAW_SCHEMAS["ad_click_log"]
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+        jobs._wait(jobs.start_click_cap(stream, disorder + 1, scratch, max_count=3))
+
+    _write_chunk(spark, raw.where(F.col("position") < total // 3).orderBy("position")
+                 .drop("position"), source)
+    run()
+    _write_chunk(spark, raw.where(F.col("position") >= total // 3).orderBy("position")
+                 .drop("position"), source)
+    _write_chunk(spark, spark.createDataFrame([replay.SENTINEL_ROWS["ad_click_log"]], schema),
+                 source)
+    run()
+    capped = spark.read.parquet(f"{scratch}/capped_clicks")
+    expected = ads.ad_click_cap(ads._clicks(spark, data_dir), max_count=3)
+    assert _same(capped.select(*expected.columns), expected)
+    warned = capped.where("status = 'warn'").groupBy("user_id", "ad_id", "day").count()
+    assert warned.where("count > 1").count() == 0
