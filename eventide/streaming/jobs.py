@@ -14,8 +14,6 @@ append mode emits each window once, when it closes.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -39,27 +37,16 @@ from eventide.sources.ingest import (
 )
 from eventide.streaming import replay as rp
 from eventide.streaming import state as st
+from eventide.streaming.replay import StreamRun
 from eventide.streaming.sinks import start_batch_writer, start_file_sink
 
 
-@dataclass
-class StreamRun:
-    """Where a streaming job wrote, and what it reported."""
-
-    outputs: dict[str, str]
-    queries: list = field(default_factory=list)
-    dropped_as_late: int = 0
-
-
 def _delay(delay_ms: int) -> str:
     return f"{max(int(delay_ms), 1)} milliseconds"
 
 
 def _wait(run: StreamRun) -> StreamRun:
-    for q in run.queries:
-        rp.run_to_end(q)
-    run.dropped_as_late = sum(rp.rows_dropped_as_late(q) for q in run.queries)
-    return run
+    return rp.finish(run)
 
 
 # ---------------------------------------------------------------- windowed counts
@@ -316,13 +303,18 @@ def start_hot_items_changelog(spark: SparkSession, raw: DataFrame, delay_ms: int
 # ---------------------------------------------------------------- replay queries
 
 def _replay_counts(spark, data_dir, table, job, build, *, ranked: tuple | None = None):
-    base, replay = rp.prepare(spark, data_dir, table, job)
-    counts = build(rp.replay_stream(spark, replay, table), replay.delay_ms)
-    if ranked:
-        run = _wait(start_ranking(counts, base, job, *ranked))
-        return spark.read.parquet(run.outputs[job]).drop("batch_id")
-    run = _wait(start_counts(counts, base, job))
-    return spark.read.parquet(run.outputs[job])
+    base, feeds = rp.prepare(spark, data_dir, [table], job)
+    delay = feeds[0].delay_ms
+
+    def start(stream: DataFrame) -> StreamRun:
+        counts = build(stream, delay)
+        if ranked:
+            return start_ranking(counts, base, job, *ranked)
+        return start_counts(counts, base, job)
+
+    run = rp.replay(spark, feeds, start)
+    out = spark.read.parquet(run.outputs[job])
+    return out.drop("batch_id") if ranked else out
 
 
 def page_views_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,17 +343,17 @@ def hot_items_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_pages_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    base, replay = rp.prepare(spark, data_dir, "access_log", "hot_pages_stream")
-    run = _wait(start_hot_pages(rp.replay_stream(spark, replay, "access_log"),
-                                replay.delay_ms, base))
+    base, feeds = rp.prepare(spark, data_dir, ["access_log"], "hot_pages_stream")
+    run = rp.replay(spark, feeds,
+                    lambda lines: start_hot_pages(lines, feeds[0].delay_ms, base))
     return spark.read.parquet(run.outputs["hot_pages"]).drop("batch_id")
 
 
 def _capped_replay(spark: SparkSession, data_dir: str, job: str):
-    base, replay = rp.prepare(spark, data_dir, "ad_click_log", job)
-    run = _wait(start_click_cap(rp.replay_stream(spark, replay, "ad_click_log"),
-                                replay.delay_ms, base))
-    return base, replay, run
+    base, feeds = rp.prepare(spark, data_dir, ["ad_click_log"], job)
+    run = rp.replay(spark, feeds,
+                    lambda clicks: start_click_cap(clicks, feeds[0].delay_ms, base))
+    return base, feeds[0], run
 
 
 def ad_blacklist_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,38 +364,40 @@ def ad_blacklist_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ad_clicks_by_province_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    base, replay, run = _capped_replay(spark, data_dir, "ad_clicks_by_province_stream")
+    base, feed, run = _capped_replay(spark, data_dir, "ad_clicks_by_province_stream")
     closing = f"{base}/closing"
     (spark.createDataFrame([(rp.SENTINEL_ROWS["ad_click_log"]["province"],
                              rp.SENTINEL_EPOCH_S)], "province string, ts_s long")
      .select("province", F.timestamp_seconds("ts_s").alias("ts"))
      .write.parquet(closing))
     counts = _wait(start_province_counts(spark, run.outputs["capped_clicks"], closing,
-                                         replay.delay_ms, base))
+                                         feed.delay_ms, base))
     return spark.read.parquet(counts.outputs["ad_clicks_by_province"])
 
 
 def order_timeouts_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    base, replay = rp.prepare(spark, data_dir, "order_log", "order_timeouts_stream")
-    run = _wait(start_order_timeouts(rp.replay_stream(spark, replay, "order_log"),
-                                     replay.delay_ms, base))
+    base, feeds = rp.prepare(spark, data_dir, ["order_log"], "order_timeouts_stream")
+    run = rp.replay(spark, feeds,
+                    lambda orders: start_order_timeouts(orders, feeds[0].delay_ms, base))
     out = spark.read.parquet(run.outputs["order_timeouts"])
     return out.select("order_id", "create_ts", "pay_ts", "timeout_ts", "status", "message")
 
 
 def reconcile_payments_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    base, pay_replay = rp.prepare(spark, data_dir, "order_log", "reconcile_payments_stream")
-    receipt_replay = rp.stage_replay(spark, data_dir, "receipt_log", f"{base}/source_receipts")
-    run = _wait(start_reconciliation(rp.replay_stream(spark, pay_replay, "order_log"),
-                                     rp.replay_stream(spark, receipt_replay, "receipt_log"),
-                                     pay_replay.delay_ms, receipt_replay.delay_ms, base))
+    base, feeds = rp.prepare(spark, data_dir, ["order_log", "receipt_log"],
+                             "reconcile_payments_stream")
+    pays, receipts = feeds
+    run = rp.replay(spark, feeds,
+                    lambda o, r: start_reconciliation(o, r, pays.delay_ms, receipts.delay_ms,
+                                                      base))
     out = spark.read.parquet(run.outputs["reconciliation"])
     return out.select("tx_id", "order_id", "pay_ts", "pay_channel", "receipt_ts", "status")
 
 
 def hot_items_changelog_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    base, replay = rp.prepare(spark, data_dir, "behavior_log", "hot_items_changelog",
-                              sentinel=False)
-    run = _wait(start_hot_items_changelog(spark, rp.replay_stream(spark, replay, "behavior_log"),
-                                          replay.delay_ms, base))
+    base, feeds = rp.prepare(spark, data_dir, ["behavior_log"], "hot_items_changelog")
+    run = rp.replay(spark, feeds,
+                    lambda clicks: start_hot_items_changelog(spark, clicks, feeds[0].delay_ms,
+                                                             base),
+                    sentinel=False)
     return spark.read.parquet(run.outputs["hot_items_changelog"])

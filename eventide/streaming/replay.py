@@ -1,25 +1,31 @@
-"""Bounded replay of a stored feed as a stream, and the helpers to run it to the end.
+"""Bounded replay of stored feeds through a streaming job, and the helpers to run it.
 
 A live deployment points the streaming jobs at the real feed (a landing folder
-or a message bus).  To replay a stored table through the same jobs:
-
-1. the table is cut, in stored order, into ``chunks`` files written one after
-   another into a source folder, so a file source with ``maxFilesPerTrigger=1``
-   delivers them as successive micro-batches in arrival order;
-2. one extra file holds a sentinel row stamped far in the future that passes
-   every filter of the job.  It moves the watermark past every real window and
-   deadline, so the end of input closes them (Spark does not flush state at
-   the end of a finite source); the sentinel's own windows never close, so it
-   never reaches a result;
+or a message bus).  To replay a stored table through the same jobs, it is fed
+to a landing folder the way a producer would fill it:
+
+1. the table is cut, in stored order, into ``chunks`` slices of consecutive
+   positions; each slice is written with an ordinary parallel write, and then
+   the job runs with ``availableNow`` from its checkpoint, so the slice is one
+   micro-batch and every run after the first is a restart from the checkpoint;
+2. last, a sentinel row stamped far in the future that passes every filter of
+   the job moves the watermark past every real window and deadline, so the end
+   of input closes them (Spark does not flush state at the end of a finite
+   source); the sentinel's own windows never close, so it never reaches a
+   result;
 3. the watermark delay is the table's measured disorder in stored order, the
    largest amount by which a row trails an earlier row's event time, so no
    row is dropped as late.
+
+Because a slice is processed as one micro-batch, the order of rows inside it
+does not matter and its write needs no single-task ordering.  Each slice is a
+filtered scan of the table (stored positions cannot be pushed into the scan).
 """
 
 from __future__ import annotations
 
-import time
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,12 +65,27 @@ EVENT_TIME_MS: dict[str, tuple[str, int]] = {
 
 
 @dataclass
-class Replay:
-    """A staged replay: the source folder and the watermark delay to use."""
+class StreamRun:
+    """Where a streaming job wrote, its queries, and rows its operators dropped as late."""
+
+    outputs: dict[str, str]
+    queries: list = field(default_factory=list)
+    dropped_as_late: int = 0
+
+
+@dataclass
+class Feed:
+    """A stored feed being replayed into a landing folder."""
 
+    table: str
     source: str
     delay_ms: int
-    files: int
+    positioned: DataFrame
+    bounds: list[int]
+
+    @property
+    def chunks(self) -> int:
+        return len(self.bounds) - 1
 
 
 def measured_disorder_ms(positioned: DataFrame, event_ms) -> int:
@@ -75,58 +96,80 @@ def measured_disorder_ms(positioned: DataFrame, event_ms) -> int:
     return max(int(value), 0)
 
 
-def _access_event_ms(line_col):
-    from eventide.functions.logparse import parse_access_line
+def _event_ms(table: str):
+    if table == "access_log":
+        from eventide.functions.logparse import parse_access_line
 
-    return F.unix_millis(parse_access_line(line_col).getField("ts"))
+        return F.unix_millis(parse_access_line(F.col("line")).getField("ts"))
+    name, unit = EVENT_TIME_MS[table]
+    return F.col(name) * F.lit(unit)
 
 
-def stage_replay(spark: SparkSession, data_dir: str, table: str, dest: str,
-                 chunks: int = 4, sentinel: bool = True) -> Replay:
-    """Cut ``table`` into ``chunks`` arrival-ordered files plus a sentinel file.
+def open_feed(spark: SparkSession, data_dir: str, table: str, source: str,
+              chunks: int = 4) -> Feed:
+    """Measure ``table``'s disorder and plan its slices; nothing is written yet."""
+    positioned = with_stored_position(read_raw(spark, data_dir, table))
+    delay = measured_disorder_ms(positioned, _event_ms(table))
+    total = read_raw(spark, data_dir, table).count()
+    bounds = sorted({total * i // chunks for i in range(chunks + 1)})
+    return Feed(table, source, delay + 1, positioned, bounds)
 
-    Jobs in update mode emit as they go and need no sentinel
-    (``sentinel=False``); append-mode jobs need it to close their last windows.
-    """
-    raw = read_raw(spark, data_dir, table)
-    positioned = with_stored_position(raw)
-    if table == "access_log":
-        event_ms = _access_event_ms(F.col("line"))
-    else:
-        name, unit = EVENT_TIME_MS[table]
-        event_ms = F.col(name) * F.lit(unit)
-    delay = measured_disorder_ms(positioned, event_ms)
-    total = raw.count()
-    bounds = [total * i // chunks for i in range(chunks + 1)]
-    written = 0
-    for lo, hi in zip(bounds, bounds[1:]):
-        if hi <= lo:
-            continue
-        part = positioned.where((F.col("position") >= lo) & (F.col("position") < hi))
-        (part.orderBy("position").drop("position").coalesce(1)
-         .write.mode("append").parquet(dest))
-        written += 1
-        time.sleep(0.01)
-    if sentinel:
-        closing = spark.createDataFrame([SENTINEL_ROWS[table]], RAW_SCHEMAS[table])
-        closing.coalesce(1).write.mode("append").parquet(dest)
-        written += 1
-    return Replay(dest, delay + 1, written)
 
+def feed_stream(spark: SparkSession, feed: Feed) -> DataFrame:
+    """The landing folder as a stream with the feed's raw schema."""
+    return spark.readStream.schema(RAW_SCHEMAS[feed.table]).parquet(feed.source)
 
-def replay_stream(spark: SparkSession, replay: Replay, table: str) -> DataFrame:
-    """The staged files as a stream, one file per micro-batch, with the raw schema."""
-    return (spark.readStream.schema(RAW_SCHEMAS[table])
-            .option("maxFilesPerTrigger", 1)
-            .parquet(replay.source))
+
+def write_slice(feed: Feed, index: int) -> None:
+    lo, hi = feed.bounds[index], feed.bounds[index + 1]
+    (feed.positioned.where((F.col("position") >= lo) & (F.col("position") < hi))
+     .drop("position").write.mode("append").parquet(feed.source))
+
+
+def write_sentinel(spark: SparkSession, feed: Feed) -> None:
+    closing = spark.createDataFrame([SENTINEL_ROWS[feed.table]], RAW_SCHEMAS[feed.table])
+    closing.write.mode("append").parquet(feed.source)
+
+
+def finish(run: StreamRun) -> StreamRun:
+    """Wait for every query of a run started with ``availableNow``."""
+    for q in run.queries:
+        run_to_end(q)
+    run.dropped_as_late = sum(rows_dropped_as_late(q) for q in run.queries)
+    return run
+
+
+def replay(spark: SparkSession, feeds: Sequence[Feed],
+           start: Callable[..., StreamRun], sentinel: bool = True) -> StreamRun:
+    """Feed every slice, running ``start(*streams)`` to the end after each one.
+
+    ``start`` receives one stream per feed and must start the job's queries
+    with ``availableNow`` and fixed output and checkpoint folders, so each call
+    resumes where the previous one stopped.
+    """
+    dropped = 0
+    run = None
+    rounds = max(f.chunks for f in feeds)
+    for index in range(rounds):
+        for f in feeds:
+            if index < f.chunks:
+                write_slice(f, index)
+        run = finish(start(*[feed_stream(spark, f) for f in feeds]))
+        dropped += run.dropped_as_late
+    if sentinel:
+        for f in feeds:
+            write_sentinel(spark, f)
+        run = finish(start(*[feed_stream(spark, f) for f in feeds]))
+        dropped += run.dropped_as_late
+    run.dropped_as_late = dropped
+    return run
 
 
-def prepare(spark: SparkSession, data_dir: str, table: str, job: str,
-            chunks: int = 4, sentinel: bool = True) -> tuple[str, Replay]:
-    """A fresh run folder for ``job`` with ``table`` staged under ``source_<table>``."""
+def prepare(spark: SparkSession, data_dir: str, tables: Sequence[str], job: str,
+            chunks: int = 4) -> tuple[str, list[Feed]]:
+    """A fresh run folder for ``job`` with a planned feed per table."""
     base = run_dir(spark, job)
-    return base, stage_replay(spark, data_dir, table, f"{base}/source_{table}", chunks,
-                              sentinel)
+    return base, [open_feed(spark, data_dir, t, f"{base}/source_{t}", chunks) for t in tables]
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
