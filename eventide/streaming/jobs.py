@@ -41,6 +41,10 @@ from eventide.streaming.replay import StreamRun
 from eventide.streaming.sinks import start_batch_writer, start_file_sink
 
 
+# Trigger for a job that keeps running: one micro-batch, and one checkpoint, per second.
+LIVE_TRIGGER = {"processingTime": "1 second"}
+
+
 def _delay(delay_ms: int) -> str:
     return f"{max(int(delay_ms), 1)} milliseconds"
 
