@@ -53,19 +53,30 @@ def _fan_out_partitions(df: DataFrame) -> int:
 
 
 def sliding_count(df: DataFrame, ts: str, keys: Sequence[str], size: str | int,
-                  slide: str | int, count_name: str = "cnt") -> DataFrame:
+                  slide: str | int, count_name: str = "cnt",
+                  stream_panes: bool = False) -> DataFrame:
     """Rows per (sliding window, keys): ``window_end, *keys, cnt``.
 
-    Uses panes when ``size`` is a multiple of ``slide``; otherwise Spark's
-    ``window``.  Streams always use ``window`` so the watermark can close
-    windows.
+    Uses panes when ``size`` is a multiple of ``slide``, otherwise Spark's
+    ``window``.  On a stream, ``stream_panes=True`` chains a pane aggregation
+    into the window aggregation (append mode only): worth it when keys repeat
+    within a pane (few keys, or a hot key), since only pane counts are expanded
+    into windows, at the price of a second state store; with mostly distinct
+    keys per pane the plain ``window`` is cheaper.
     """
     size_ms, slide_ms = to_millis(size), to_millis(slide)
-    if df.isStreaming or size_ms % slide_ms != 0:
+    if size_ms % slide_ms != 0:
         return (df.groupBy(F.window(ts, spark_interval(size_ms), spark_interval(slide_ms)),
                            *_cols(keys))
                 .agg(F.count(F.lit(1)).alias(count_name))
                 .select(window_end_of(), *_cols(keys), count_name))
+    if df.isStreaming and not stream_panes:
+        return (df.groupBy(F.window(ts, spark_interval(size_ms), spark_interval(slide_ms)),
+                           *_cols(keys))
+                .agg(F.count(F.lit(1)).alias(count_name))
+                .select(window_end_of(), *_cols(keys), count_name))
+    if df.isStreaming:
+        return _streaming_pane_count(df, ts, keys, size_ms, slide_ms, count_name)
     per_window = size_ms // slide_ms
     pane = F.floor(F.unix_millis(F.col(ts)) / F.lit(slide_ms)).alias("__pane")
     panes = df.groupBy(pane, *_cols(keys)).agg(F.count(F.lit(1)).alias("__n"))
@@ -87,6 +98,23 @@ def sliding_count(df: DataFrame, ts: str, keys: Sequence[str], size: str | int,
                     *_cols(keys), count_name))
 
 
+def _streaming_pane_count(df: DataFrame, ts: str, keys: Sequence[str], size_ms: int,
+                          slide_ms: int, count_name: str) -> DataFrame:
+    """Sliding counts on a stream as two chained window aggregations.
+
+    Rows are counted per pane (a tumbling window of ``slide``); when a pane
+    closes, its counts feed the sliding windows through ``window_time`` (the
+    pane's last instant, which lies in exactly the windows that contain the
+    pane).  Only pane counts are expanded into ``size / slide`` windows.
+    """
+    panes = (df.groupBy(F.window(ts, spark_interval(slide_ms)).alias("__pane"), *_cols(keys))
+             .agg(F.count(F.lit(1)).alias("__n")))
+    windows = F.window(F.window_time("__pane"), spark_interval(size_ms), spark_interval(slide_ms))
+    return (panes.groupBy(windows.alias("window"), *_cols(keys))
+            .agg(F.sum("__n").cast("bigint").alias(count_name))
+            .select(window_end_of(), *_cols(keys), count_name))
+
+
 def tumbling_count(df: DataFrame, ts: str, keys: Sequence[str], size: str | int,
                    count_name: str = "cnt") -> DataFrame:
     """Rows per (tumbling window, keys): ``window_end, *keys, cnt``."""

@@ -85,17 +85,23 @@ def unique_visitors_bitmap_counts(raw: DataFrame, delay_ms: int, size: str = "1
 
 def channel_stats_counts(raw: DataFrame, delay_ms: int, size: str = "10 minutes",
                          slide: str = "10 seconds") -> DataFrame:
+    """Channel counts per sliding window; a few dozen keys, so panes pay off."""
     events = ingest_market(raw).withWatermark("ts", _delay(delay_ms))
-    counts = sliding_count(events, "ts", ["channel", "behavior"], size, slide)
+    counts = sliding_count(events, "ts", ["channel", "behavior"], size, slide,
+                           stream_panes=True)
     return counts.select("window_end", "channel", "behavior",
                          channel_behavior(F.col("channel"), F.col("behavior"))
                          .alias("channel_behavior"), "cnt")
 
 
 def item_counts(raw: DataFrame, delay_ms: int, size: str = "1 hour",
-                slide: str = "5 minutes") -> DataFrame:
+                slide: str = "5 minutes", panes: bool = True) -> DataFrame:
+    """Item views per sliding window; panes collapse a hot item's rows before expansion.
+
+    ``panes=False`` gives a single aggregation, as update mode requires.
+    """
     events = page_views_of(behavior_events(raw).withWatermark("ts", _delay(delay_ms)))
-    return sliding_count(events, "ts", ["item_id"], size, slide)
+    return sliding_count(events, "ts", ["item_id"], size, slide, stream_panes=panes)
 
 
 def _rank_batch(order_key: str, n: int):
@@ -266,7 +272,7 @@ def start_hot_items_changelog(spark: SparkSession, raw: DataFrame, delay_ms: int
     (``is_add`` true for a row entering or changing, false for one leaving)
     beside the new snapshot, both under the batch id.
     """
-    counts = item_counts(raw, delay_ms, size, slide)
+    counts = item_counts(raw, delay_ms, size, slide, panes=False)
     snapshots = f"{base}/snapshots"
     changes = f"{base}/hot_items_changelog"
 
