@@ -9,7 +9,6 @@ with the executor that wrote it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -53,15 +52,6 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/eventide-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be used with ``os``."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
 def ensure_utc(spark: SparkSession) -> None:
     """Show timestamps in UTC, the zone every event time in the feeds is stated in.
 
@@ -92,11 +82,3 @@ def build_session(app_name: str = "eventide", master: str | None = None,
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
-
-
-def unique_name(prefix: str) -> str:
-    return f"{prefix}_{uuid.uuid4().hex[:10]}"
-
-
-def exists_local(path: str) -> bool:
-    return os.path.exists(local_path(path))

@@ -14,6 +14,7 @@ append mode emits each window once, when it closes.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -277,13 +278,14 @@ def start_hot_items_changelog(spark: SparkSession, raw: DataFrame, delay_ms: int
     changes = f"{base}/hot_items_changelog"
 
     def previous_snapshot(batch_id: int) -> DataFrame:
-        from eventide.session import local_path
-        import os
-
-        folder = f"{snapshots}/batch_id={batch_id - 1}"
-        if batch_id == 0 or not os.path.isdir(local_path(folder)):
-            return spark.createDataFrame([], CHANGELOG_SCHEMA)
-        return spark.read.schema(CHANGELOG_SCHEMA).parquet(folder)
+        empty = spark.createDataFrame([], CHANGELOG_SCHEMA)
+        if batch_id == 0:
+            return empty
+        try:
+            return spark.read.schema(CHANGELOG_SCHEMA).parquet(
+                f"{snapshots}/batch_id={batch_id - 1}")
+        except AnalysisException:
+            return empty
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         old = previous_snapshot(batch_id)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -56,17 +56,6 @@ def start_batch_writer(df: DataFrame, path: str, checkpoint: str,
     return _trigger(writer, trigger).start()
 
 
-def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All folders written by :func:`start_batch_writer`, with their ``batch_id``."""
-    import os
-
-    from eventide.session import local_path
-
-    if not os.path.isdir(local_path(path)) and path.startswith(("/", "file:")):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/batch_id=*")
-
-
 def console_sink(df: DataFrame, label: str | None = None, mode: str = "append",
                  trigger: dict | None = None) -> StreamingQuery:
     writer = df.writeStream.format("console").outputMode(mode).option("truncate", "false")

@@ -266,3 +266,16 @@ def test_headerless_csv_is_read_with_declared_schema(spark, scratch):
     assert result.rejects.count() == 2
     lines = read_raw_lines(spark, path)
     assert lines.columns == ["line"] and lines.count() == 4
+
+
+def test_cap_options_key_on_the_user_without_reset(spark):
+    before = dt.datetime(2024, 3, 8, 15, 59, 59)
+    after = dt.datetime(2024, 3, 8, 16, 0, 0)
+    rows = [(1, 9, "n", "a", before), (1, 8, "n", "a", after), (1, 7, "n", "a", after)]
+    warned = ads.ad_blacklist(_clicks(spark, rows), max_count=2, keys=("user_id",),
+                              reset_offset_hours=None).collect()
+    # across two ads and past local midnight the user's third click is over the cap
+    assert [(r.user_id, r.ts, r.day) for r in warned] == [(1, after, None)]
+    counts = ads.ad_clicks_by_province(_clicks(spark, rows), max_count=2, keys=("user_id",),
+                                       reset_offset_hours=None).collect()
+    assert sum(r.cnt for r in counts) == 2
