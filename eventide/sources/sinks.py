@@ -1,6 +1,6 @@
 """Batch sinks: result tables and routed side outputs.
 
-A side output in the original stream jobs (warnings beside passed clicks,
+A side output (warnings beside passed clicks,
 timeouts beside paid orders, unmatched pays beside matched ones) becomes one
 pass that writes each status to its own folder with ``partitionBy``, so no
 input is scanned twice.
