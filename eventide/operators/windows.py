@@ -17,7 +17,7 @@ in 60 or 120 windows.  A hot key is spread over its time blocks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,13 +41,13 @@ def tumbling_end(ts: str | Column, size: str | int) -> Column:
     return F.timestamp_millis((start_idx + F.lit(1)) * F.lit(size_ms))
 
 
-def _fan_out_partitions(df: DataFrame) -> int:
-    """Partitions for the pane-routing shuffle.
+def _shuffle_partitions(df: DataFrame) -> int:
+    """Partitions for a routing shuffle whose rows grow after the exchange.
 
-    The routed rows are few bytes but expand ``size / slide`` times after the
-    shuffle, so letting adaptive execution size this exchange by its bytes
-    would squeeze the fan-out into a handful of tasks; it is fixed at the
-    session's shuffle partition count instead.
+    Routed pane counts expand ``size / slide`` times after the shuffle, and
+    routed bit positions become 4 KiB bitmaps, so letting adaptive execution
+    size these exchanges by their bytes would squeeze the work into a handful
+    of tasks; they use the session's shuffle partition count instead.
     """
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
@@ -88,7 +88,7 @@ def sliding_count(df: DataFrame, ts: str, keys: Sequence[str], size: str | int,
     p = F.col("__pane")
     blocks = F.array_distinct(F.array(F.floor(p / k), F.floor((p + k - F.lit(1)) / k)))
     routed = (panes.withColumn("__block", F.explode(blocks))
-              .repartition(_fan_out_partitions(df), *_cols(keys), F.col("__block")))
+              .repartition(_shuffle_partitions(df), *_cols(keys), F.col("__block")))
     fanned = (routed
               .withColumn("__end", F.explode(F.sequence(p + F.lit(1), p + k)))
               .where(F.floor((F.col("__end") - F.lit(1)) / k) == F.col("__block")))
@@ -156,21 +156,28 @@ def tumbling_distinct(df: DataFrame, ts: str, keys: Sequence[str], value: str,
             .select(window_end_of(), *_cols(keys), count_name))
 
 
-def bitmap_distinct(df: DataFrame, ts: str, position: Column, size: str | int,
+def bitmap_distinct(df: DataFrame, ts: str, value: str,
+                    position: Callable[[Column], Column], size: str | int,
                     count_name: str = "uv") -> DataFrame:
-    """Number of distinct bit positions per tumbling window, in bounded memory.
-
-    Positions are grouped into Spark bitmap buckets of 32,768 bits; each
-    (window, bucket) keeps one fixed-size bitmap (4 KiB) that merges map-side,
-    and the set-bit counts are summed per window.  Memory per window is bounded
-    by the map size, never by the number of users.
+    """Number of distinct bit positions of ``value`` per tumbling window.
+
+    ``position`` maps the value column to its bit position.  Repeats collapse
+    map-side to distinct (window, value) first, so each value is hashed once per
+    window; the distinct positions are then routed by (window, 32,768-bit
+    bucket) and each bucket's bitmap (4 KiB) is built after the shuffle.  The
+    shuffle carries distinct values, never one row per event, and a task holds
+    at most one bitmap per (window, bucket) it owns, so memory per window is
+    bounded by the map size however many events or users there are.
     """
-    pos = position.alias("__pos")
-    with_pos = df.select(F.window(ts, spark_interval(size)).alias("window"), pos)
-    per_bucket = (with_pos
-                  .groupBy("window", F.bitmap_bucket_number("__pos").alias("__bucket"))
-                  .agg(F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("__pos")))
-                       .alias("__bits")))
+    window = F.window(ts, spark_interval(size)).alias("window")
+    distinct_values = df.select(window, F.col(value)).distinct()
+    pos = position(F.col(value))
+    located = distinct_values.select(
+        "window", F.bitmap_bucket_number(pos).alias("__bucket"),
+        F.bitmap_bit_position(pos).alias("__bit"))
+    routed = located.repartition(_shuffle_partitions(df), "window", "__bucket")
+    per_bucket = (routed.groupBy("window", "__bucket")
+                  .agg(F.bitmap_count(F.bitmap_construct_agg("__bit")).alias("__bits")))
     return (per_bucket.groupBy("window")
             .agg(F.sum("__bits").cast("bigint").alias(count_name))
             .select(window_end_of(), count_name))

@@ -39,9 +39,11 @@ BITMAP_SEED = 61
 BITMAP_BITS = 2 ** 29
 
 
-def user_bit_position(seed: int = BITMAP_SEED, bits: int = BITMAP_BITS) -> F.Column:
-    """Bitmap position of ``user_id``: the string hash of its decimal text."""
-    return string_hash_position(decimal_text(F.col("user_id")), seed, bits)
+def user_bit_position(seed: int = BITMAP_SEED, bits: int = BITMAP_BITS,
+                      user: F.Column | None = None) -> F.Column:
+    """Bitmap position of a user id: the string hash of its decimal text."""
+    return string_hash_position(decimal_text(F.col("user_id") if user is None else user),
+                                seed, bits)
 
 
 def page_views(events: DataFrame, size: str = "1 hour",
@@ -61,7 +63,8 @@ def unique_visitors(events: DataFrame, size: str = "1 hour") -> DataFrame:
 def unique_visitors_bitmap(events: DataFrame, size: str = "1 hour", seed: int = BITMAP_SEED,
                            bits: int = BITMAP_BITS) -> DataFrame:
     """Distinct bitmap positions of users per tumbling window: ``window_end, uv``."""
-    return bitmap_distinct(page_views_of(events), "ts", user_bit_position(seed, bits), size, "uv")
+    return bitmap_distinct(page_views_of(events), "ts", "user_id",
+                           lambda user: user_bit_position(seed, bits, user), size, "uv")
 
 
 def unique_visitors_approx(events: DataFrame, size: str = "1 hour",
@@ -76,19 +79,23 @@ def hourly_traffic_summary(events: DataFrame, size: str = "1 hour", seed: int =
     """``window_end, pv, uv, uv_bitmap`` from one scan.
 
     Step one collapses rows to (window, user) with their view count; step two
-    groups users by bitmap bucket, counting views, users and set bits; step
-    three sums the buckets of each window.
+    routes users by (window, bitmap bucket) and counts views, users and set
+    bits per bucket after the shuffle; step three sums the buckets of each
+    window.
     """
     views = page_views_of(events)
     per_user = (views.groupBy(F.window("ts", spark_interval(size)).alias("window"), "user_id")
                 .agg(F.count(F.lit(1)).alias("__views")))
     pos = user_bit_position(seed, bits)
-    per_bucket = (per_user
-                  .groupBy("window", F.bitmap_bucket_number(pos).alias("__bucket"))
+    located = per_user.select("window", "__views",
+                              F.bitmap_bucket_number(pos).alias("__bucket"),
+                              F.bitmap_bit_position(pos).alias("__bit"))
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    per_bucket = (located.repartition(partitions, "window", "__bucket")
+                  .groupBy("window", "__bucket")
                   .agg(F.sum("__views").alias("__pv"),
                        F.count(F.lit(1)).alias("__uv"),
-                       F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(pos)))
-                       .alias("__bits")))
+                       F.bitmap_count(F.bitmap_construct_agg("__bit")).alias("__bits")))
     return (per_bucket.groupBy("window")
             .agg(F.sum("__pv").cast("bigint").alias("pv"),
                  F.sum("__uv").cast("bigint").alias("uv"),
