@@ -1,12 +1,16 @@
-"""Command line: run a publishing job or show a query's result.
+"""Command line: run a publishing job, a live streaming job, or show a query's result.
 
     python -m eventide jobs
     python -m eventide run hot_items --data /data/shop --out /results
+    python -m eventide stream hot_items --source /landing/behavior_log --out /live \
+        --delay "10 minutes"
     python -m eventide show hot_pages --data /data/shop -n 20
 
 ``run`` executes a job that writes its tables (and side outputs) under
-``--out``; ``show`` prints the first rows of a query.  The session comes from
-``spark-submit`` settings when launched there, else a local one.
+``--out``; ``stream`` starts a streaming job over a landing folder of raw
+Parquet files, with a micro-batch and checkpoint about every second, and runs
+until stopped; ``show`` prints the first rows of a query.  The session comes
+from ``spark-submit`` settings when launched there, else a local one.
 """
 
 from __future__ import annotations
@@ -14,9 +18,37 @@ from __future__ import annotations
 import argparse
 import json
 
+from eventide.functions.durations import to_millis
 from eventide.plans import ads, items, orders, pages, payments, traffic
 from eventide.session import build_session
 from eventide.sources import ingest
+from eventide.sources.schemas import RAW_SCHEMAS
+from eventide.streaming import jobs as streams
+
+# Streaming jobs: the raw feed each reads, and how to start it on a stream.
+STREAM_JOBS = {
+    "page_views": ("behavior_log", lambda raw, delay, out, trigger: streams.start_counts(
+        streams.page_views_counts(raw, delay), out, "page_views", trigger)),
+    "unique_visitors": ("behavior_log", lambda raw, delay, out, trigger: streams.start_counts(
+        streams.unique_visitors_counts(raw, delay), out, "unique_visitors", trigger)),
+    "unique_visitors_bitmap": ("behavior_log", lambda raw, delay, out, trigger:
+                               streams.start_counts(
+                                   streams.unique_visitors_bitmap_counts(raw, delay), out,
+                                   "unique_visitors_bitmap", trigger)),
+    "hot_items": ("behavior_log", lambda raw, delay, out, trigger: streams.start_ranking(
+        streams.item_counts(raw, delay), out, "hot_items", "item_id", 10, trigger)),
+    "hot_items_changelog": ("behavior_log", lambda raw, delay, out, trigger:
+                            streams.start_hot_items_changelog(raw.sparkSession, raw, delay, out,
+                                                              trigger=trigger)),
+    "channel_stats": ("market_events", lambda raw, delay, out, trigger: streams.start_counts(
+        streams.channel_stats_counts(raw, delay), out, "channel_stats", trigger)),
+    "hot_pages": ("access_log", lambda raw, delay, out, trigger: streams.start_hot_pages(
+        raw, delay, out, trigger=trigger)),
+    "ad_click_cap": ("ad_click_log", lambda raw, delay, out, trigger: streams.start_click_cap(
+        raw, delay, out, trigger=trigger)),
+    "order_timeouts": ("order_log", lambda raw, delay, out, trigger:
+                       streams.start_order_timeouts(raw, delay, out, trigger=trigger)),
+}
 
 JOBS = {
     "ingest_behavior_log": ingest.publish_behavior_log,
@@ -60,6 +92,12 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("--data", required=True, help="folder holding <table>.parquet files")
     run.add_argument("--out", required=True, help="folder for the written tables")
+    stream = sub.add_parser("stream", help="run a streaming job until stopped")
+    stream.add_argument("job", choices=sorted(STREAM_JOBS))
+    stream.add_argument("--source", required=True, help="landing folder of raw Parquet files")
+    stream.add_argument("--out", required=True, help="folder for sinks and checkpoints")
+    stream.add_argument("--delay", required=True,
+                        help="allowed event-time disorder, e.g. '10 minutes'")
     show = sub.add_parser("show", help="print the first rows of a query")
     show.add_argument("query", choices=sorted(QUERIES))
     show.add_argument("--data", required=True)
@@ -67,11 +105,18 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.command == "jobs":
         print("jobs:", ", ".join(sorted(JOBS)))
+        print("streaming jobs:", ", ".join(sorted(STREAM_JOBS)))
         print("queries:", ", ".join(sorted(QUERIES)))
         return
     spark = build_session("eventide")
     if args.command == "run":
         print(json.dumps(JOBS[args.job](spark, args.data, args.out), default=str))
+    elif args.command == "stream":
+        table, start = STREAM_JOBS[args.job]
+        raw = spark.readStream.schema(RAW_SCHEMAS[table]).parquet(args.source)
+        run = start(raw, to_millis(args.delay), args.out, streams.LIVE_TRIGGER)
+        print(json.dumps(run.outputs))
+        spark.streams.awaitAnyTermination()
     else:
         QUERIES[args.query](spark, args.data).show(args.n, truncate=False)
 

@@ -66,3 +66,12 @@ def test_reconciliation_job_writes_three_outputs(spark, scratch):
     result = payments.reconcile_payments_query(spark, _small())
     assert sum(sides.values()) == result.count()
     assert all(v > 0 for v in sides.values())
+
+
+def test_command_line_runs_a_job(spark, scratch, capsys):
+    from eventide.cli import main
+
+    main(["run", "hot_items", "--data", _small(), "--out", scratch])
+    assert spark.read.parquet(f"{scratch}/hot_items").count() == \
+        items.hot_items_query(spark, _small()).count()
+    assert "hot_items" in capsys.readouterr().out

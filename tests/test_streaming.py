@@ -160,3 +160,24 @@ def test_click_cap_restart_neither_recounts_nor_repeats_warnings(spark, scratch)
     assert _same(capped.select(*expected.columns), expected)
     warned = capped.where("status = 'warn'").groupBy("user_id", "ad_id", "day").count()
     assert warned.where("count > 1").count() == 0
+
+
+def test_live_trigger_processes_new_files_as_they_land(spark, scratch):
+    source = f"{scratch}/landing"
+    schema = RAW_SCHEMAS["behavior_log"]
+    t0 = int(dt.datetime(2024, 3, 8, tzinfo=dt.timezone.utc).timestamp())
+    _write_chunk(spark, spark.createDataFrame([(1, 7, 1, "pv", t0 + 10)], schema), source)
+    stream = spark.readStream.schema(schema).parquet(source)
+    run = jobs.start_counts(jobs.page_views_counts(stream, 1000), scratch, "pv",
+                            trigger=jobs.LIVE_TRIGGER)
+    (query,) = run.queries
+    try:
+        query.processAllAvailable()
+        _write_chunk(spark, spark.createDataFrame([(2, 7, 1, "pv", t0 + 7200)], schema), source)
+        query.processAllAvailable()
+        _write_chunk(spark, spark.createDataFrame([(3, 7, 1, "pv", t0 + 9000)], schema), source)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {(r.window_end, r.pv) for r in spark.read.parquet(run.outputs["pv"]).collect()}
+    assert (dt.datetime(2024, 3, 8, 1), 1) in got
