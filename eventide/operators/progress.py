@@ -20,6 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 DEFAULT_BLOCK_ROWS = 1 << 22
+MIN_BLOCK_ROWS = 1 << 16
+
+
+def block_rows_for(total_rows: int, partitions: int) -> int:
+    """Rows per block: enough blocks to use every partition, none over 4M rows.
+
+    The per-block table then has at most ``max(partitions, total / 4M)`` rows.
+    """
+    wanted = -(-max(total_rows, 1) // max(partitions, 1))
+    return max(MIN_BLOCK_ROWS, min(DEFAULT_BLOCK_ROWS, wanted))
 
 
 def prior_max(df: DataFrame, position: str, value: Column, name: str,

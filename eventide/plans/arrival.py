@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 from eventide.functions.durations import to_millis
 from eventide.functions.eventtime import from_epoch_seconds
 from eventide.functions.logparse import parse_access_line
-from eventide.operators.progress import prior_max
+from eventide.operators.progress import DEFAULT_BLOCK_ROWS, block_rows_for, prior_max
 from eventide.sources.tables import read_raw, with_stored_position
 
 
-def late_rows(positioned: DataFrame, delay_s: int = 0) -> DataFrame:
+def late_rows(positioned: DataFrame, delay_s: int = 0,
+              block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """``position, user_id, item_id, behavior, ts, lateness_s`` of late clickstream rows."""
-    with_prior = prior_max(positioned, "position", F.col("ts_s"), "__prior")
+    with_prior = prior_max(positioned, "position", F.col("ts_s"), "__prior",
+                           block_rows=block_rows)
     lateness = F.col("__prior") - F.col("ts_s")
     return (with_prior.where(lateness > F.lit(delay_s))
             .select("position", "user_id", "item_id", "behavior",
@@ -50,13 +52,14 @@ def windows_closed_before(ts: F.Column, progress: F.Column, size: str, slide: st
 
 
 def late_lines(positioned_lines: DataFrame, size: str = "10 minutes", slide: str = "5 seconds",
-               allowed: str = "100 milliseconds") -> DataFrame:
+               allowed: str = "100 milliseconds",
+               block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """``position, url, ts, prior_max, windows_missed`` of GET lines missed in some window."""
     parsed = positioned_lines.select("position", parse_access_line(F.col("line")).alias("p"))
     valid = parsed.where(F.col("p.reason").isNull()).select(
         "position", F.col("p.ts").alias("ts"), F.col("p.method").alias("method"),
         F.col("p.url").alias("url"))
-    with_prior = prior_max(valid, "position", F.col("ts"), "prior_max")
+    with_prior = prior_max(valid, "position", F.col("ts"), "prior_max", block_rows=block_rows)
     missed = windows_closed_before(F.col("ts"), F.col("prior_max"), size, slide, allowed)
     return (with_prior.where(F.col("method") == F.lit("GET"))
             .withColumn("windows_missed", missed)
@@ -66,11 +69,17 @@ def late_lines(positioned_lines: DataFrame, size: str = "10 minutes", slide: str
 
 # ---------------------------------------------------------------- queries
 
+def _block_rows(spark: SparkSession, raw: DataFrame) -> int:
+    """Block size from the table's row count (a Parquet metadata read)."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return block_rows_for(raw.count(), partitions)
+
+
 def late_behavior_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw(spark, data_dir, "behavior_log")
-    return late_rows(with_stored_position(raw))
+    return late_rows(with_stored_position(raw), block_rows=_block_rows(spark, raw))
 
 
 def hot_pages_late_lines_query(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw(spark, data_dir, "access_log")
-    return late_lines(with_stored_position(raw))
+    return late_lines(with_stored_position(raw), block_rows=_block_rows(spark, raw))

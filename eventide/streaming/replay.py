@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventide.operators.progress import prior_max
+from eventide.operators.progress import block_rows_for, prior_max
 from eventide.session import run_dir
 from eventide.sources.schemas import RAW_SCHEMAS
 from eventide.sources.tables import read_raw, with_stored_position
@@ -88,9 +88,10 @@ class Feed:
         return len(self.bounds) - 1
 
 
-def measured_disorder_ms(positioned: DataFrame, event_ms) -> int:
+def measured_disorder_ms(positioned: DataFrame, event_ms, block_rows: int | None = None) -> int:
     """Largest lag, in ms, of a row behind the latest earlier event time (0 if none)."""
-    with_prior = prior_max(positioned, "position", event_ms, "__prior")
+    kwargs = {"block_rows": block_rows} if block_rows else {}
+    with_prior = prior_max(positioned, "position", event_ms, "__prior", **kwargs)
     lag = F.max(F.col("__prior") - event_ms)
     value = with_prior.agg(F.coalesce(lag, F.lit(0)).alias("lag")).first()["lag"]
     return max(int(value), 0)
@@ -109,8 +110,10 @@ def open_feed(spark: SparkSession, data_dir: str, table: str, source: str,
               chunks: int = 4) -> Feed:
     """Measure ``table``'s disorder and plan its slices; nothing is written yet."""
     positioned = with_stored_position(read_raw(spark, data_dir, table))
-    delay = measured_disorder_ms(positioned, _event_ms(table))
     total = read_raw(spark, data_dir, table).count()
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    delay = measured_disorder_ms(positioned, _event_ms(table),
+                                 block_rows_for(total, partitions))
     bounds = sorted({total * i // chunks for i in range(chunks + 1)})
     return Feed(table, source, delay + 1, positioned, bounds)
 
