@@ -232,7 +232,20 @@ def reconcile_stream(raw_orders: DataFrame, raw_receipts: DataFrame, pay_delay_m
                 .select(F.col("tx_id").alias("r_tx"), "pay_channel",
                         F.col("ts").alias("receipt_ts")))
     window = F.expr(f"INTERVAL {tol} MILLISECONDS")
-    cond = ((F.col("p_tx") == F.col("r_tx"))
+    # Join key (transaction id, salt): the salt is 0 for a real id, so equal ids
+    # still meet, and a hash of the row for a missing id, so such rows no longer
+    # share one state partition.  Pay salts are even and receipt salts odd, so a
+    # pay and a receipt that both lack an id can never meet either.
+    p_key = F.struct(F.col("p_tx").alias("tx"),
+                     F.when(F.col("p_tx").isNull(),
+                            F.shiftleft(F.xxhash64("order_id", "pay_ts"), 1))
+                     .otherwise(F.lit(0).cast("bigint")).alias("salt"))
+    r_key = F.struct(F.col("r_tx").alias("tx"),
+                     F.when(F.col("r_tx").isNull(),
+                            F.shiftleft(F.xxhash64("pay_channel", "receipt_ts"), 1)
+                            .bitwiseOR(F.lit(1)))
+                     .otherwise(F.lit(0).cast("bigint")).alias("salt"))
+    cond = ((p_key == r_key)
             & (F.col("receipt_ts") >= F.col("pay_ts") - window)
             & (F.col("receipt_ts") <= F.col("pay_ts") + window))
     joined = pays.join(receipts, cond, "full_outer")
