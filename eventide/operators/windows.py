@@ -47,9 +47,16 @@ def _shuffle_partitions(df: DataFrame) -> int:
     Routed pane counts expand ``size / slide`` times after the shuffle, and
     routed bit positions become 4 KiB bitmaps, so letting adaptive execution
     size these exchanges by their bytes would squeeze the work into a handful
-    of tasks; they use the session's shuffle partition count instead.
+    of tasks; they use the session's shuffle partition count instead, capped at
+    four tasks per core so a small session does not run hundreds of tiny tasks.
     """
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return routing_partitions(df.sparkSession)
+
+
+def routing_partitions(spark) -> int:
+    """The session's shuffle partitions, at most four tasks per core."""
+    session = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(session, 4 * spark.sparkContext.defaultParallelism))
 
 
 def sliding_count(df: DataFrame, ts: str, keys: Sequence[str], size: str | int,

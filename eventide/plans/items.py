@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from eventide.functions.durations import to_millis
 from eventide.functions.eventtime import utc_day
 from eventide.operators.ranking import ranked_list, top_n
-from eventide.operators.windows import sliding_count
+from eventide.operators.windows import routing_partitions, sliding_count
 from eventide.sources import sinks
 from eventide.sources.ingest import behavior_events
 from eventide.sources.tables import read_raw
@@ -110,9 +110,8 @@ def hot_items_sql(spark: SparkSession, events: DataFrame, size: str = "1 hour",
     if to_millis(size) % to_millis(slide):
         raise ValueError("size must be a multiple of slide")
     events.select("item_id", "behavior", "ts").createOrReplaceTempView(view)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return spark.sql(HOT_ITEMS_SPARK_SQL.format(size=size, slide=slide, view=view, n=n,
-                                                partitions=partitions))
+                                                partitions=routing_partitions(spark)))
 
 
 def item_daily_behavior_counts(events: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from eventide.functions.durations import spark_interval
 from eventide.operators.windows import (
     approx_distinct,
     bitmap_distinct,
+    routing_partitions,
     salted_count,
     tumbling_count,
     tumbling_distinct,
@@ -90,8 +91,8 @@ def hourly_traffic_summary(events: DataFrame, size: str = "1 hour", seed: int =
     located = per_user.select("window", "__views",
                               F.bitmap_bucket_number(pos).alias("__bucket"),
                               F.bitmap_bit_position(pos).alias("__bit"))
-    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    per_bucket = (located.repartition(partitions, "window", "__bucket")
+    per_bucket = (located.repartition(routing_partitions(events.sparkSession),
+                                      "window", "__bucket")
                   .groupBy("window", "__bucket")
                   .agg(F.sum("__views").alias("__pv"),
                        F.count(F.lit(1)).alias("__uv"),

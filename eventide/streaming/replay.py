@@ -142,28 +142,58 @@ def finish(run: StreamRun) -> StreamRun:
     return run
 
 
+ROWS_PER_STATE_PARTITION = 1_000_000
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def state_partitions(spark: SparkSession, rows: int) -> int:
+    """State partitions for a replay: one per core, more for big feeds, at most the
+    session's shuffle partitions.
+
+    A stream's state partition count is fixed when its checkpoint is created,
+    and every micro-batch commits every state partition, so a small replay on
+    hundreds of partitions would spend its time on empty commits.
+    """
+    session = int(spark.conf.get(_SHUFFLE_PARTITIONS, "200"))
+    cores = spark.sparkContext.defaultParallelism
+    wanted = max(cores, -(-rows // ROWS_PER_STATE_PARTITION))
+    return max(1, min(session, wanted))
+
+
 def replay(spark: SparkSession, feeds: Sequence[Feed],
            start: Callable[..., StreamRun], sentinel: bool = True) -> StreamRun:
     """Feed every slice, running ``start(*streams)`` to the end after each one.
 
     ``start`` receives one stream per feed and must start the job's queries
     with ``availableNow`` and fixed output and checkpoint folders, so each call
-    resumes where the previous one stopped.
+    resumes where the previous one stopped.  The first run creates the
+    checkpoints with :func:`state_partitions` partitions; the session setting is
+    restored afterwards.
     """
     dropped = 0
     run = None
     rounds = max(f.chunks for f in feeds)
-    for index in range(rounds):
-        for f in feeds:
-            if index < f.chunks:
-                write_slice(f, index)
-        run = finish(start(*[feed_stream(spark, f) for f in feeds]))
-        dropped += run.dropped_as_late
+    steps: list[list[Feed]] = [[f for f in feeds if i < f.chunks] for i in range(rounds)]
     if sentinel:
-        for f in feeds:
-            write_sentinel(spark, f)
-        run = finish(start(*[feed_stream(spark, f) for f in feeds]))
-        dropped += run.dropped_as_late
+        steps.append([])
+    previous = spark.conf.get(_SHUFFLE_PARTITIONS, None)
+    spark.conf.set(_SHUFFLE_PARTITIONS,
+                   str(state_partitions(spark, sum(f.bounds[-1] for f in feeds))))
+    try:
+        for index, step in enumerate(steps):
+            if index < rounds:
+                for f in step:
+                    write_slice(f, index)
+            else:
+                for f in feeds:
+                    write_sentinel(spark, f)
+            run = finish(start(*[feed_stream(spark, f) for f in feeds]))
+            dropped += run.dropped_as_late
+    finally:
+        if previous is None:
+            spark.conf.unset(_SHUFFLE_PARTITIONS)
+        else:
+            spark.conf.set(_SHUFFLE_PARTITIONS, previous)
     run.dropped_as_late = dropped
     return run
 
