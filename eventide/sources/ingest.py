@@ -1,6 +1,6 @@
 """Ingestion: raw feeds to typed event tables, with a quarantine for bad rows.
 
-Each ``typed_*`` function is a narrow transformation (no shuffle): it converts
+Each ``ingest_*`` function is a narrow transformation (no shuffle): it converts
 epoch numbers to event time, keeps text exactly as written, and splits rows
 into the typed table and a quarantine with a reason.  ``publish_*`` jobs write
 both sides.

@@ -1,9 +1,8 @@
 """Batch sinks: result tables and routed side outputs.
 
-A side output (warnings beside passed clicks,
-timeouts beside paid orders, unmatched pays beside matched ones) becomes one
-pass that writes each status to its own folder with ``partitionBy``, so no
-input is scanned twice.
+A side output (warnings beside passed clicks, timeouts beside paid orders,
+unmatched pays beside matched ones) becomes one pass that writes each status to
+its own folder with ``partitionBy``, so no input is scanned twice.
 """
 
 from __future__ import annotations
@@ -24,8 +23,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 def write_routed(df: DataFrame, path: str, route_by: str = "status") -> dict[str, str]:
     """Write one table per value of ``route_by`` in a single pass.
 
-    Returns a mapping from each expected folder name pattern to the base path;
-    read one side back with :func:`read_route`.
+    Returns the base path and the routing column; read one side back with
+    :func:`read_route`.
     """
     df.write.mode("overwrite").partitionBy(route_by).parquet(path)
     return {"path": path, "route_by": route_by}
