@@ -118,3 +118,19 @@ def test_pay_delay_quantiles_within_one_percent_of_rank(spark, folder):
             assert len(positions), "estimate must be a delay that occurs that day"
             best = min(abs((p + 1) - q * n) for p in positions)
             assert best <= math.ceil(0.01 * n) + 1
+
+
+def test_stored_position_continues_across_files_in_name_order(spark, scratch):
+    from eventide.sources.schemas import RAW_SCHEMAS
+
+    table = f"{scratch}/behavior_log.parquet"
+    schema = RAW_SCHEMAS["behavior_log"]
+    first = [(1, 10, 1, "pv", 100), (2, 11, 1, "pv", 90), (3, 12, 1, "pv", 95)]
+    second = [(4, 13, 1, "pv", 80), (5, 14, 1, "pv", 200)]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{table}/part-a")
+    spark.createDataFrame(second, schema).coalesce(1).write.parquet(f"{table}/part-b")
+    raw = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(table)
+    got = sorted((r.position, r.user_id) for r in with_stored_position(raw).collect())
+    assert got == [(0, 1), (1, 2), (2, 3), (3, 4), (4, 5)]
+    late = arrival.late_rows(with_stored_position(raw), block_rows=2).collect()
+    assert sorted((r.position, r.lateness_s) for r in late) == [(1, 10), (2, 5), (3, 20)]
