@@ -282,9 +282,11 @@ def start_hot_items_changelog(spark: SparkSession, raw: DataFrame, delay_ms: int
     Counts run in update mode, so each micro-batch carries the (window, item)
     counts that changed.  Counts only grow, so a window's new top ``n`` lies
     among its previous top ``n`` and its changed items; each batch ranks just
-    those, compares with the previous snapshot and writes the differences
-    (``is_add`` true for a row entering or changing, false for one leaving)
-    beside the new snapshot, both under the batch id.
+    those, compares them with the previous snapshot of the same windows, and
+    writes the differences (``is_add`` true for a row entering or changing,
+    false for one leaving) beside the new snapshot, both under the batch id.
+    Work per batch follows the windows it touches; the snapshot itself holds
+    ``n`` rows per window.
     """
     counts = item_counts(raw, delay_ms, size, slide, panes=False)
     snapshots = f"{base}/snapshots"
@@ -304,17 +306,20 @@ def start_hot_items_changelog(spark: SparkSession, raw: DataFrame, delay_ms: int
         old = previous_snapshot(batch_id)
         updated = batch.select("window_end", "item_id", "cnt")
         touched = updated.select("window_end").distinct()
-        kept = old.join(updated.select("window_end", "item_id"), ["window_end", "item_id"],
-                        "left_anti").select("window_end", "item_id", "cnt")
-        candidates = kept.join(touched, "window_end", "left_semi").unionByName(updated)
+        old_touched = old.join(touched, "window_end", "left_semi")
+        kept = old_touched.join(updated.select("window_end", "item_id"),
+                                ["window_end", "item_id"], "left_anti")
+        candidates = kept.select("window_end", "item_id", "cnt").unionByName(updated)
         reranked = top_n(candidates, ["window_end"],
                          [F.col("cnt").desc(), F.col("item_id").asc()], n)
         untouched = old.join(touched, "window_end", "left_anti")
-        new = untouched.unionByName(reranked)
-        new.write.mode("overwrite").parquet(f"{snapshots}/batch_id={batch_id}")
-        new = spark.read.schema(CHANGELOG_SCHEMA).parquet(f"{snapshots}/batch_id={batch_id}")
-        adds = new.exceptAll(old).withColumn("is_add", F.lit(True))
-        drops = old.exceptAll(new).withColumn("is_add", F.lit(False))
+        untouched.unionByName(reranked).write.mode("overwrite").parquet(
+            f"{snapshots}/batch_id={batch_id}")
+        snapshot = spark.read.schema(CHANGELOG_SCHEMA).parquet(f"{snapshots}/batch_id={batch_id}")
+        # only touched windows can differ from the previous snapshot
+        new_touched = snapshot.join(touched, "window_end", "left_semi")
+        adds = new_touched.exceptAll(old_touched).withColumn("is_add", F.lit(True))
+        drops = old_touched.exceptAll(new_touched).withColumn("is_add", F.lit(False))
         (adds.unionByName(drops).select("is_add", "window_end", "item_id", "cnt", "rnk")
          .write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}"))
 
