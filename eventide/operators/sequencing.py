@@ -30,15 +30,20 @@ def _split_col(ts: str, split: str | int) -> Column:
     return F.floor(F.unix_millis(F.col(ts)) / F.lit(to_millis(split))).alias(_SPLIT)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str],
-                    how: str = "inner") -> DataFrame:
-    r = right.select(*[F.col(c).alias(f"__r_{c}") for c in cols],
-                     *[c for c in right.columns if c not in cols])
-    cond = None
-    for c in cols:
-        term = F.col(c).eqNullSafe(F.col(f"__r_{c}"))
-        cond = term if cond is None else cond & term
-    return left.join(r, cond, how).drop(*[f"__r_{c}" for c in cols])
+def _group_key(keys: Sequence[str]) -> Column:
+    """One struct of the key columns and the bucket: ``(k0, k1, ..., split)``.
+
+    Partitioning the in-bucket window and joining the bucket summary on this
+    single column lets the join reuse the window's hash partitioning (only the
+    small summary moves), and struct equality matches NULL fields, so NULL
+    keys stay grouped as in ``partitionBy``.
+    """
+    fields = [F.col(k).alias(f"k{i}") for i, k in enumerate(keys)]
+    return F.struct(*fields, F.col(_SPLIT).alias("split"))
+
+
+def _key_fields(keys: Sequence[str]) -> list[Column]:
+    return [F.col(f"__gk.k{i}") for i in range(len(keys))]
 
 
 def running_ordinal(df: DataFrame, keys: Sequence[str], ts: str, order_by: Sequence[Column],
@@ -48,17 +53,18 @@ def running_ordinal(df: DataFrame, keys: Sequence[str], ts: str, order_by: Seque
     ``order_by`` must start with the event-time column ``ts``.  Rows that tie
     on every order column get consecutive numbers in an unspecified order.
     """
-    with_split = df.withColumn(_SPLIT, _split_col(ts, split))
-    part = [*keys, _SPLIT]
-    local = with_split.withColumn(
-        "__local", F.row_number().over(Window.partitionBy(*part).orderBy(*order_by)))
-    sizes = local.groupBy(*part).agg(F.count(F.lit(1)).alias("__size"))
-    before = Window.partitionBy(*keys).orderBy(_SPLIT).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*part, F.coalesce(F.sum("__size").over(before), F.lit(0))
+    grouped = (df.withColumn(_SPLIT, _split_col(ts, split))
+               .withColumn("__gk", _group_key(keys)).drop(_SPLIT))
+    local = grouped.withColumn(
+        "__local", F.row_number().over(Window.partitionBy("__gk").orderBy(*order_by)))
+    sizes = local.groupBy("__gk").agg(F.count(F.lit(1)).alias("__size"))
+    before = (Window.partitionBy(*_key_fields(keys)).orderBy(F.col("__gk.split"))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("__gk", F.coalesce(F.sum("__size").over(before), F.lit(0))
                            .alias("__offset"))
-    joined = _null_safe_join(local, offsets, part)
+    joined = local.join(offsets, "__gk")
     return (joined.withColumn(name, (F.col("__local") + F.col("__offset")).cast("bigint"))
-            .drop("__local", "__offset", _SPLIT))
+            .drop("__local", "__offset", "__gk"))
 
 
 def first_following(df: DataFrame, keys: Sequence[str], ts: str, order_cols: Sequence[str],
@@ -79,18 +85,18 @@ def first_following(df: DataFrame, keys: Sequence[str], ts: str, order_cols: Seq
     is after it anyway.
     """
     tagged = (df.withColumn(_SPLIT, _split_col(ts, split))
+              .withColumn("__gk", _group_key(keys)).drop(_SPLIT)
               .withColumn("__target", is_target)
               .withColumn("__tts", F.when(F.col("__target"), F.col(ts))))
-    part = [*keys, _SPLIT]
     later_first = [F.col(c).desc() for c in order_cols]
-    after_row = (Window.partitionBy(*part).orderBy(*later_first)
+    after_row = (Window.partitionBy("__gk").orderBy(*later_first)
                  .rowsBetween(Window.unboundedPreceding, -1))
     local = tagged.withColumn("__local", F.min("__tts").over(after_row))
-    per_split = tagged.groupBy(*part).agg(F.min("__tts").alias("__split_min"))
-    later_splits = (Window.partitionBy(*keys).orderBy(F.col(_SPLIT).desc())
+    per_split = local.groupBy("__gk").agg(F.min("__tts").alias("__split_min"))
+    later_splits = (Window.partitionBy(*_key_fields(keys)).orderBy(F.col("__gk.split").desc())
                     .rowsBetween(Window.unboundedPreceding, -1))
-    carry = per_split.select(*part, F.min("__split_min").over(later_splits).alias("__carry"))
+    carry = per_split.select("__gk", F.min("__split_min").over(later_splits).alias("__carry"))
     rows = local.where(~F.col("__target"))
-    joined = _null_safe_join(rows, carry, part)
+    joined = rows.join(carry, "__gk")
     return (joined.withColumn(name, F.coalesce(F.col("__local"), F.col("__carry")))
-            .drop("__target", "__tts", "__local", "__carry", _SPLIT))
+            .drop("__target", "__tts", "__local", "__carry", "__gk"))
