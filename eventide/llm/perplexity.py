@@ -42,8 +42,8 @@ _GROUPS = 32
 _COMMON = _CLASSES * _CLASSES - _GROUPS - 1
 _HIDDEN = 16
 _ROUNDS = 3
-_HELD_WORDS = 500_000  # most distinct words a task remembers
-_CHUNK = 1_500_000  # words handled together
+_HELD_WORDS = 250_000  # most distinct words a task remembers
+_CHUNK = 8 << 20  # bytes of text handled together
 _BLOCKS = 32  # parts of a model that are averaged on their own
 _STOP = np.array([END])
 _TOTALS = -1  # stands for a chunk where distinct words are summed
@@ -51,21 +51,22 @@ _FAN_IN = 256  # models averaged in one step
 
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The rows with their words instead of texts, regrouped to about ``_CHUNK`` words."""
+    """The rows with their words instead of texts, regrouped to about ``_CHUNK`` bytes of text."""
+    def with_words(rows: list[pd.DataFrame]) -> pd.DataFrame:
+        part = pd.concat(rows, ignore_index=True)
+        return part.drop(columns="text").assign(words=[lower_words(text) for text in part["text"]])
+
     held, size = [], 0
     for batch in batches:
-        words = [lower_words(text) for text in batch["text"]]
-        part = batch.drop(columns="text").assign(words=words)
-        ends = np.cumsum([len(w) + 1 for w in words])
-        block = (size + ends) // _CHUNK
-        for _, rows in part.groupby(block, sort=True):
+        lengths = batch["text"].map(len)
+        for _, rows in batch.groupby((size + lengths.cumsum()) // _CHUNK):
             held.append(rows)
-            size += sum(len(w) + 1 for w in rows["words"])
+            size += int(lengths[rows.index].sum())
             if size >= _CHUNK:
-                yield pd.concat(held, ignore_index=True)
+                yield with_words(held)
                 held, size = [], 0
     if held:
-        yield pd.concat(held, ignore_index=True)
+        yield with_words(held)
 
 
 class Symbols(dict):
