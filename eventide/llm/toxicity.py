@@ -5,8 +5,8 @@ and hashed into a fixed table: parts of words, and whole stems with the space be
 often it occurs in toxic than in other labelled documents.  The features that separate the labels
 most significantly are kept, each scaled by its ratio, and a logistic regression weighs them.
 
-Ratios count all labelled documents.  The regression alone is fitted on at most ``fit_rows`` of
-them, chosen by a hash, which bounds what the driver holds.  Labels are used nowhere else.
+Ratios count all labelled documents.  The regression alone is fitted on about ``fit_rows`` of
+them, chosen by a hash of the text, which bounds what the driver holds.  Labels are used nowhere else.
 
 Missing and empty texts have no features and get the score of the intercept.  Repeated rows get
 the same score.  Without labels of both kinds every score is the share of toxic labels, or 0.
@@ -28,6 +28,7 @@ _SIZES = (4, 6, 9)
 _FACTORS = np.cumprod(np.full(max(_SIZES), 0x9E3779B1, np.uint32), dtype=np.uint32)  # powers of an odd number
 _PART = 1 << 20  # bytes of a text handled together
 _SMOOTHING = 1.0
+_SENT_LABELS = 1_000_000  # labels that are sent to every task; more are joined by a shuffle
 
 
 def _codes(text: bytes) -> Iterator[np.ndarray]:
@@ -114,9 +115,9 @@ def fit(labelled: DataFrame, max_features: int = 800, fit_rows: int = 20_000, ri
     def occurring(texts: pd.Series) -> pd.Series:
         return pd.Series([known.present(text).tolist() for text in texts])
 
-    sample = rows.orderBy(F.xxhash64("text"), "toxic").limit(fit_rows).select(
-        "toxic", F.pandas_udf(occurring, "array<int>")("text").alias("present"))
-    sample = sample.collect()
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int((1 << 20) * fit_rows / (toxic + other))
+    sample = rows.where(drawn).select(
+        "toxic", F.pandas_udf(occurring, "array<int>")("text").alias("present")).limit(2 * fit_rows).collect()
     x = np.zeros((len(sample), len(best) + 1), np.float32)
     x[:, -1] = 1
     for i, row in enumerate(sample):
@@ -138,6 +139,7 @@ def toxicity_query(spark: SparkSession, data_dir: str, threshold: float = 0.7) -
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    classifier = fit(docs.join(labels, "doc_id"))
+    few = labels.limit(_SENT_LABELS + 1).count() <= _SENT_LABELS
+    classifier = fit(docs.join(F.broadcast(labels) if few else labels, "doc_id"))
     return score_documents(docs, classifier).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
