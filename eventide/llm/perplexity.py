@@ -193,7 +193,7 @@ def _blobs(chunk: int, codes: np.ndarray, row: np.ndarray, training: np.ndarray,
     codes, row, bucket = codes[order], row[order], bucket[order]
     found, first = np.unique(bucket, return_index=True)
     blobs = []
-    for number, low, high in zip(found.tolist(), first, [*first[1:], len(codes)], strict=True):
+    for number, low, high in zip(found.tolist(), first, np.r_[first, len(codes)][1:], strict=True):
         rows, sizes = np.unique(row[low:high], return_counts=True)  # rows are in order within a bucket
         blobs.append((chunk, number, rows.astype(np.int32).tobytes(), sizes.astype(np.int32).tobytes(),
                       training[rows].tobytes(), codes[low:high].tobytes()))
