@@ -47,16 +47,14 @@ def _shuffle_partitions(df: DataFrame) -> int:
     Routed pane counts expand ``size / slide`` times after the shuffle, and
     routed bit positions become 4 KiB bitmaps, so letting adaptive execution
     size these exchanges by their bytes would squeeze the work into a handful
-    of tasks; they use the session's shuffle partition count instead, capped at
-    four tasks per core so a small session does not run hundreds of tiny tasks.
+    of tasks; they use the session's shuffle partition count instead.
     """
     return routing_partitions(df.sparkSession)
 
 
 def routing_partitions(spark) -> int:
-    """The session's shuffle partitions, at most four tasks per core."""
-    session = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(session, 4 * spark.sparkContext.defaultParallelism))
+    """The session's shuffle partitions, whatever the number of cores just now."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
 def sliding_count(df: DataFrame, ts: str, keys: Sequence[str], size: str | int,
@@ -197,9 +195,12 @@ def approx_distinct(df: DataFrame, ts: str, keys: Sequence[str], value: str,
     Each group keeps one HyperLogLog sketch with ``2^lg_k`` registers (about
     0.8% standard error at ``lg_k = 14``); small groups stay in the sketch's
     compact list mode, so many small groups stay cheap.  Sketches merge
-    map-side, so a hot group never gathers its raw values in one task.
+    map-side, so a hot group never gathers its raw values in one task.  Text is
+    prefixed, because the sketch passes over empty text.
     """
+    is_text = df.schema[value].dataType.simpleString() == "string"
+    counted = F.concat(F.lit("="), F.col(value)) if is_text else F.col(value)
     return (df.groupBy(F.window(ts, spark_interval(size)), *_cols(keys))
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value), lg_k))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(counted, lg_k))
                  .cast("double").alias(name))
             .select(window_end_of(), *_cols(keys), name))

@@ -137,6 +137,11 @@ def hot_items_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return hot_items(_events(spark, data_dir))
 
 
+def hot_items_daily_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily trending list: one-day windows every two hours."""
+    return hot_items(_events(spark, data_dir), "1 day", "2 hours")
+
+
 def hot_items_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return hot_items_sql(spark, _events(spark, data_dir))
 
@@ -215,3 +220,12 @@ SELECT CAST(to_timestamp(ts_s) AT TIME ZONE 'UTC' AS DATE) AS day, item_id,
 FROM behavior_log
 GROUP BY 1, 2
 """
+
+HOT_ITEMS_DAILY_SQL = """
+SELECT window_end, item_id, cnt, rnk FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS rnk
+  FROM (SELECT make_timestamp((ts_s // 7200 + h.range) * 7200 * 1000000) AS window_end,
+               item_id, count(*) AS cnt
+        FROM behavior_log, range(1, 13) AS h WHERE behavior = 'pv' GROUP BY 1, 2))
+WHERE rnk <= 10
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.durations import spark_interval
+from eventide.functions.eventtime import utc_day
 from eventide.operators.windows import sliding_count, window_end_of
 from eventide.sources.ingest import ingest_market
 from eventide.sources.tables import read_raw
@@ -48,6 +49,14 @@ def channel_unique_devices(events: DataFrame, size: str = "1 hour") -> DataFrame
             .select(window_end_of(), "channel", "devices", "events"))
 
 
+def channel_install_rate(events: DataFrame) -> DataFrame:
+    """``day, channel, views, installs, install_rate``; the rate is NULL without views."""
+    counts = events.groupBy(utc_day("ts").alias("day"), "channel").agg(
+        F.count_if(F.col("behavior") == "view").alias("views"),
+        F.count_if(F.col("behavior") == "install").alias("installs"))
+    return counts.withColumn("install_rate", F.when(F.col("views") > 0, F.col("installs") / F.col("views")))
+
+
 # ---------------------------------------------------------------- queries
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +71,10 @@ def channel_unique_devices_query(spark: SparkSession, data_dir: str) -> DataFram
     return channel_unique_devices(_events(spark, data_dir))
 
 
+def channel_install_rate_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return channel_install_rate(_events(spark, data_dir))
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 CHANNEL_STATS_SQL = """
@@ -77,3 +90,12 @@ SELECT make_timestamp((ts_ms // 3600000 + 1) * 3600000 * 1000) AS window_end,
 FROM market_events
 GROUP BY 1, 2
 """
+
+CHANNEL_INSTALL_RATE_SQL = """
+SELECT CAST(make_timestamp(ts_ms * 1000) AS DATE) AS day, channel,
+       count(*) FILTER (WHERE behavior = 'view') AS views,
+       count(*) FILTER (WHERE behavior = 'install') AS installs,
+       count(*) FILTER (WHERE behavior = 'install')
+         / nullif(count(*) FILTER (WHERE behavior = 'view'), 0) AS install_rate
+FROM market_events GROUP BY 1, 2
+"""

@@ -8,15 +8,16 @@ fifteen matches, sixteen does not).  The result has one row per matching pair
 (``matched``), per pay with no match (``unmatched_pay``, NULL tx ids included)
 and per receipt with no match (``unmatched_receipt``).
 
-Matching is :func:`eventide.operators.intervals.match_left`: one left join gives
-the matched pairs and the unmatched pays, one anti join the unmatched receipts.
+One full outer join on the transaction id, with the times as a condition, gives
+pairs and both sides' leftovers; rows without an id are spread over its tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.durations import to_millis
 from eventide.functions.eventtime import utc_day
 from eventide.operators.intervals import match_left
 from eventide.sources import sinks
@@ -47,18 +48,24 @@ def reconcile(pays: DataFrame, receipts: DataFrame,
     ``pays`` has ``order_id, tx_id, ts``; ``receipts`` has ``tx_id, pay_channel,
     ts``; both should already be free of exact repeats.
     """
-    with_receipts = match_left(pays, receipts, "tx_id", "ts", tolerance, "left")
-    pay_side = with_receipts.select(
-        "tx_id", "order_id", F.col("ts").alias("pay_ts"),
-        F.col("r_pay_channel").alias("pay_channel"), F.col("r_ts").alias("receipt_ts"),
-        F.when(F.col("r_tx_id").isNotNull(), F.lit(MATCHED))
-        .otherwise(F.lit(UNMATCHED_PAY)).alias("status"))
-    lonely = match_left(receipts, pays, "tx_id", "ts", tolerance, "left_anti")
-    receipt_side = lonely.select(
-        "tx_id", F.lit(None).cast("bigint").alias("order_id"),
-        F.lit(None).cast("timestamp").alias("pay_ts"), "pay_channel",
-        F.col("ts").alias("receipt_ts"), F.lit(UNMATCHED_RECEIPT).alias("status"))
-    return pay_side.unionByName(receipt_side)
+    p = pays.select(F.col("tx_id").alias("p_tx"), "order_id", F.col("ts").alias("pay_ts"),
+                    _spread_missing("order_id").alias("p_spread"))
+    r = receipts.select(F.col("tx_id").alias("r_tx"), "pay_channel", F.col("ts").alias("receipt_ts"),
+                        _spread_missing("pay_channel").alias("r_spread"), F.lit(True).alias("received"))
+    same = (F.col("p_tx") == F.col("r_tx")) & (F.col("p_spread") == F.col("r_spread"))
+    if tolerance is not None:
+        apart = F.abs(F.unix_micros("pay_ts") - F.unix_micros("receipt_ts"))
+        same &= apart <= F.lit(to_millis(tolerance) * 1000)
+    joined = p.withColumn("paid", F.lit(True)).join(r, same, "full_outer")
+    status = (F.when(F.col("received").isNull(), F.lit(UNMATCHED_PAY))
+              .when(F.col("paid").isNull(), F.lit(UNMATCHED_RECEIPT)).otherwise(F.lit(MATCHED)))
+    return joined.select(F.coalesce("p_tx", "r_tx").alias("tx_id"), "order_id", "pay_ts", "pay_channel",
+                         "receipt_ts", status.alias("status"))
+
+
+def _spread_missing(by: str) -> Column:
+    """0, or a number that spreads rows without a transaction id over the join's tasks."""
+    return F.when(F.col("tx_id").isNull(), F.pmod(F.xxhash64(by, "ts"), F.lit(1024)) + 1).otherwise(F.lit(0))
 
 
 def reconciliation_by_channel(pays: DataFrame, receipts: DataFrame,
