@@ -60,7 +60,7 @@ def channel_install_rate(events: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_market(read_raw(spark, data_dir, "market_events"))
+    return ingest_market(read_raw(spark, data_dir, "market_events")).rows
 
 
 def channel_stats_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,11 +81,31 @@ def reconciliation_by_channel(pays: DataFrame, receipts: DataFrame,
                  F.count_if(F.col("__m") == 0).alias("unmatched")))
 
 
+def order_settlement(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    """``order_id, create_ts, pay_ts, charges, confirmed``: where each order stands.
+
+    An order's charges are its distinct transactions, and those with a receipt, whenever it
+    came, are confirmed.
+    """
+    is_pay = F.col("event_type") == F.lit("pay")
+    charges = (orders.groupBy("order_id", F.when(is_pay, F.col("tx_id")).alias("tx_id"))
+               .agg(F.min(F.when(~is_pay, F.col("ts"))).alias("create_ts"),
+                    F.min(F.when(is_pay, F.col("ts"))).alias("pay_ts")))
+    # Most rows have no transaction; the order spreads them over the join's tasks.
+    spread = F.when(F.col("tx_id").isNull(), F.col("order_id"))
+    charges = charges.withColumn("spread", F.coalesce(spread, F.lit(0)))
+    receipted = (receipts.where(F.col("tx_id").isNotNull()).select("tx_id").distinct()
+                 .withColumn("spread", F.lit(0).cast("bigint")).withColumn("receipted", F.lit(True)))
+    return (charges.join(receipted, ["tx_id", "spread"], "left").groupBy("order_id")
+            .agg(F.min("create_ts").alias("create_ts"), F.min("pay_ts").alias("pay_ts"),
+                 F.count("tx_id").alias("charges"), F.count("receipted").alias("confirmed")))
+
+
 # ---------------------------------------------------------------- queries
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     orders = ingest_orders(read_raw(spark, data_dir, "order_log")).rows
-    receipts = ingest_receipts(read_raw(spark, data_dir, "receipt_log"))
+    receipts = ingest_receipts(read_raw(spark, data_dir, "receipt_log")).rows
     return distinct_pays(orders), distinct_receipts(receipts)
 
 
@@ -124,6 +144,11 @@ def write_reconciliation(spark: SparkSession, data_dir: str, out_dir: str) -> di
                               f"{out_dir}/reconciliation", "status")
 
 
+def order_settlement_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_settlement(ingest_orders(read_raw(spark, data_dir, "order_log")).rows,
+                            ingest_receipts(read_raw(spark, data_dir, "receipt_log")).rows)
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 _RECONCILE_TEMPLATE = """
@@ -171,3 +196,13 @@ SELECT CAST(make_timestamp(ts_s * 1000000) AS DATE) AS day, pay_channel,
        count(*) FILTER (WHERE NOT m) AS unmatched
 FROM flagged GROUP BY 1, 2
 """
+
+ORDER_SETTLEMENT_SQL = """
+SELECT order_id,
+       min(make_timestamp(ts_s * 1000000)) FILTER (WHERE event_type = 'create') AS create_ts,
+       min(make_timestamp(ts_s * 1000000)) FILTER (WHERE event_type = 'pay') AS pay_ts,
+       count(DISTINCT tx_id) FILTER (WHERE event_type = 'pay') AS charges,
+       count(DISTINCT tx_id) FILTER (WHERE event_type = 'pay'
+         AND tx_id IN (SELECT tx_id FROM receipt_log WHERE tx_id IS NOT NULL)) AS confirmed
+FROM order_log WHERE event_type IN ('create', 'pay') GROUP BY order_id
+"""

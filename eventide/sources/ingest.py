@@ -67,31 +67,40 @@ def ingest_access(raw: DataFrame) -> Ingested:
     return Ingested(rows, rejects)
 
 
-def ingest_ad_clicks(raw: DataFrame) -> DataFrame:
-    """Ad clicks, every row kept; text stays exactly as written."""
-    return raw.select("user_id", "ad_id", "province", "city",
-                      from_epoch_seconds("ts_s").alias("ts"))
+def _with_required(raw: DataFrame, required: list[str], *typed: str | F.Column) -> Ingested:
+    """Type the rows whose key and time are present; quarantine the others."""
+    present = _all_present(raw.select(*required))
+    return Ingested(raw.where(present).select(*typed),
+                    raw.where(~present).withColumn("reason", F.lit("missing_field")))
+
+
+def ingest_ad_clicks(raw: DataFrame) -> Ingested:
+    """Ad clicks; text stays exactly as written, and a missing place is no fault."""
+    return _with_required(raw, ["user_id", "ad_id", "ts_s"], "user_id", "ad_id", "province",
+                          "city", from_epoch_seconds("ts_s").alias("ts"))
 
 
 def ingest_orders(raw: DataFrame) -> Ingested:
-    """Order events: ``create`` and ``pay`` rows typed, any other event type quarantined."""
-    valid = F.col("event_type").isin(*ORDER_EVENT_TYPES)
-    rows = raw.where(valid).select("order_id", "event_type", "tx_id",
-                                   from_epoch_seconds("ts_s").alias("ts"))
-    rejects = raw.where(~valid | F.col("event_type").isNull()).withColumn(
-        "reason", F.lit("unknown_event_type"))
+    """``create`` and ``pay`` events with an order and a time; other rows are quarantined."""
+    known = F.coalesce(F.col("event_type").isin(*ORDER_EVENT_TYPES), F.lit(False))
+    present = F.col("order_id").isNotNull() & F.col("ts_s").isNotNull()
+    rows = raw.where(known & present).select("order_id", "event_type", "tx_id",
+                                             from_epoch_seconds("ts_s").alias("ts"))
+    rejects = raw.where(~known | ~present).withColumn(
+        "reason", F.when(known, F.lit("missing_field")).otherwise(F.lit("unknown_event_type")))
     return Ingested(rows, rejects)
 
 
-def ingest_receipts(raw: DataFrame) -> DataFrame:
-    """Payment receipts, every row kept."""
-    return raw.select("tx_id", "pay_channel", from_epoch_seconds("ts_s").alias("ts"))
+def ingest_receipts(raw: DataFrame) -> Ingested:
+    """Payment receipts; one without a transaction id stays, to be reported as unmatched."""
+    return _with_required(raw, ["ts_s"], "tx_id", "pay_channel",
+                          from_epoch_seconds("ts_s").alias("ts"))
 
 
-def ingest_market(raw: DataFrame) -> DataFrame:
-    """App-marketing events, every row kept, with millisecond event time."""
-    return raw.select("user_id", "behavior", "channel",
-                      from_epoch_millis("ts_ms").alias("ts"))
+def ingest_market(raw: DataFrame) -> Ingested:
+    """App-marketing events with millisecond event time."""
+    return _with_required(raw, ["user_id", "ts_ms"], "user_id", "behavior", "channel",
+                          from_epoch_millis("ts_ms").alias("ts"))
 
 
 # ---------------------------------------------------------------- queries
@@ -109,7 +118,7 @@ def access_log_rejects_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_ad_click_log_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_ad_clicks(read_raw(spark, data_dir, "ad_click_log"))
+    return ingest_ad_clicks(read_raw(spark, data_dir, "ad_click_log")).rows
 
 
 def ingest_order_log_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,11 +126,11 @@ def ingest_order_log_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_receipt_log_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_receipts(read_raw(spark, data_dir, "receipt_log"))
+    return ingest_receipts(read_raw(spark, data_dir, "receipt_log")).rows
 
 
 def ingest_market_events_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_market(read_raw(spark, data_dir, "market_events"))
+    return ingest_market(read_raw(spark, data_dir, "market_events")).rows
 
 
 # ---------------------------------------------------------------- publish jobs
@@ -141,46 +150,40 @@ def publish_behavior_log(spark: SparkSession, data_dir: str, out_dir: str) -> di
     return {"rows": rows_path, "rejects": rejects_path, "rejected": rejected}
 
 
-def publish_access_log(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    """Write the parsed requests and the quarantined lines with their reason."""
-    result = ingest_access(read_raw(spark, data_dir, "access_log"))
-    rows_path = f"{out_dir}/access_log"
-    rejects_path = f"{out_dir}/access_log_rejects"
-    sinks.write_table(result.rows, rows_path)
+def _publish(result: Ingested, out_dir: str, table: str, by_date: bool = False) -> dict:
+    """Write a typed table, by UTC date if asked, and its quarantine beside it."""
+    rows_path, rejects_path = f"{out_dir}/{table}", f"{out_dir}/{table}_rejects"
+    if by_date:
+        sinks.write_table(result.rows.withColumn("date", utc_day("ts")), rows_path,
+                          partition_by=["date"])
+    else:
+        sinks.write_table(result.rows, rows_path)
     sinks.write_table(result.rejects, rejects_path)
     return {"rows": rows_path, "rejects": rejects_path}
 
 
+def publish_access_log(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Write the parsed requests and the quarantined lines with their reason."""
+    return _publish(ingest_access(read_raw(spark, data_dir, "access_log")), out_dir, "access_log")
+
+
 def publish_ad_click_log(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    """Write typed ad clicks partitioned by UTC date."""
-    rows = ingest_ad_clicks(read_raw(spark, data_dir, "ad_click_log"))
-    path = f"{out_dir}/ad_click_log"
-    sinks.write_table(rows.withColumn("date", utc_day("ts")), path, partition_by=["date"])
-    return {"rows": path}
+    return _publish(ingest_ad_clicks(read_raw(spark, data_dir, "ad_click_log")), out_dir,
+                    "ad_click_log", by_date=True)
 
 
 def publish_order_log(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    """Write typed order events and the quarantine of unknown event types."""
-    result = ingest_orders(read_raw(spark, data_dir, "order_log"))
-    rows_path = f"{out_dir}/order_log"
-    rejects_path = f"{out_dir}/order_log_rejects"
-    sinks.write_table(result.rows, rows_path)
-    sinks.write_table(result.rejects, rejects_path)
-    return {"rows": rows_path, "rejects": rejects_path}
+    return _publish(ingest_orders(read_raw(spark, data_dir, "order_log")), out_dir, "order_log")
 
 
 def publish_receipt_log(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    rows = ingest_receipts(read_raw(spark, data_dir, "receipt_log"))
-    path = f"{out_dir}/receipt_log"
-    sinks.write_table(rows, path)
-    return {"rows": path}
+    return _publish(ingest_receipts(read_raw(spark, data_dir, "receipt_log")), out_dir,
+                    "receipt_log")
 
 
 def publish_market_events(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    rows = ingest_market(read_raw(spark, data_dir, "market_events"))
-    path = f"{out_dir}/market_events"
-    sinks.write_table(rows, path)
-    return {"rows": path}
+    return _publish(ingest_market(read_raw(spark, data_dir, "market_events")), out_dir,
+                    "market_events")
 
 
 # ---------------------------------------------------------------- DuckDB statements

@@ -87,7 +87,7 @@ def unique_visitors_bitmap_counts(raw: DataFrame, delay_ms: int, size: str = "1
 def channel_stats_counts(raw: DataFrame, delay_ms: int, size: str = "10 minutes",
                          slide: str = "10 seconds") -> DataFrame:
     """Channel counts per sliding window; a few dozen keys, so panes pay off."""
-    events = ingest_market(raw).withWatermark("ts", _delay(delay_ms))
+    events = ingest_market(raw).rows.withWatermark("ts", _delay(delay_ms))
     counts = sliding_count(events, "ts", ["channel", "behavior"], size, slide,
                            stream_panes=True)
     return counts.select("window_end", "channel", "behavior",
@@ -149,7 +149,7 @@ def start_hot_pages(raw_lines: DataFrame, delay_ms: int, base: str, n: int = 5,
 def capped_click_stream(raw: DataFrame, delay_ms: int, max_count: int = 100,
                         offset_hours: int = DAY_OFFSET_HOURS) -> DataFrame:
     """Clicks numbered per (user, ad, UTC+8 day) in event-time order, with status."""
-    clicks = (ingest_ad_clicks(raw).withWatermark("ts", _delay(delay_ms))
+    clicks = (ingest_ad_clicks(raw).rows.withWatermark("ts", _delay(delay_ms))
               .withColumn("day", day_at_offset("ts", offset_hours))
               .withColumn("ts_us", F.unix_micros("ts")))
     return (clicks.select("user_id", "ad_id", "day", "province", "city", "ts_us", "ts")
@@ -227,7 +227,7 @@ def reconcile_stream(raw_orders: DataFrame, raw_receipts: DataFrame, pay_delay_m
             .withWatermark("ts", _delay(pay_delay_ms))
             .dropDuplicates(["order_id", "tx_id", "ts"])
             .select(F.col("tx_id").alias("p_tx"), "order_id", F.col("ts").alias("pay_ts")))
-    receipts = (ingest_receipts(raw_receipts).withWatermark("ts", _delay(receipt_delay_ms))
+    receipts = (ingest_receipts(raw_receipts).rows.withWatermark("ts", _delay(receipt_delay_ms))
                 .dropDuplicates(["tx_id", "pay_channel", "ts"])
                 .select(F.col("tx_id").alias("r_tx"), "pay_channel",
                         F.col("ts").alias("receipt_ts")))
