@@ -14,7 +14,6 @@ append mode emits each window once, when it closes.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -147,23 +146,26 @@ def start_hot_pages(raw_lines: DataFrame, delay_ms: int, base: str, n: int = 5,
 # ---------------------------------------------------------------- ad clicks
 
 def capped_click_stream(raw: DataFrame, delay_ms: int, max_count: int = 100,
-                        offset_hours: int = DAY_OFFSET_HOURS) -> DataFrame:
-    """Clicks numbered per (user, ad, UTC+8 day) in event-time order, with status."""
+                        offset_hours: int = DAY_OFFSET_HOURS, dropped: bool = True) -> DataFrame:
+    """Clicks numbered per (user, ad, UTC+8 day) in event-time order, with status.
+
+    Without ``dropped`` clicks, a key keeps no more than ``max_count + 1`` clicks waiting.
+    """
     clicks = (ingest_ad_clicks(raw).rows.withWatermark("ts", _delay(delay_ms))
               .withColumn("day", day_at_offset("ts", offset_hours))
               .withColumn("ts_us", F.unix_micros("ts")))
     return (clicks.select("user_id", "ad_id", "day", "province", "city", "ts_us", "ts")
             .groupBy("user_id", "ad_id", "day")
-            .applyInPandasWithState(st.cap_function(max_count, offset_hours),
+            .applyInPandasWithState(st.cap_function(max_count, offset_hours, dropped),
                                     st.CAP_OUTPUT_SCHEMA, st.CAP_STATE_SCHEMA, "append",
                                     GroupStateTimeout.EventTimeTimeout))
 
 
 def start_click_cap(raw: DataFrame, delay_ms: int, base: str, max_count: int = 100,
-                    trigger: dict | None = None) -> StreamRun:
-    """Write every capped click routed by status; ``status=warn`` is the warning sink."""
+                    trigger: dict | None = None, dropped: bool = True) -> StreamRun:
+    """Write capped clicks routed by status; ``status=warn`` is the warning sink."""
     path = f"{base}/capped_clicks"
-    q = start_file_sink(capped_click_stream(raw, delay_ms, max_count), path,
+    q = start_file_sink(capped_click_stream(raw, delay_ms, max_count, dropped=dropped), path,
                         f"{base}/_checkpoints/capped_clicks", partition_by=["status"],
                         trigger=trigger)
     return StreamRun({"capped_clicks": path, "warnings": f"{path}/status={WARN}"}, [q])
@@ -293,18 +295,19 @@ def start_hot_items_changelog(spark: SparkSession, raw: DataFrame, delay_ms: int
     changes = f"{base}/hot_items_changelog"
 
     def previous_snapshot(batch_id: int) -> DataFrame:
-        empty = spark.createDataFrame([], CHANGELOG_SCHEMA)
         if batch_id == 0:
-            return empty
-        try:
-            return spark.read.schema(CHANGELOG_SCHEMA).parquet(
-                f"{snapshots}/batch_id={batch_id - 1}")
-        except AnalysisException:
-            return empty
+            return spark.createDataFrame([], CHANGELOG_SCHEMA)
+        return spark.read.schema(CHANGELOG_SCHEMA).parquet(f"{snapshots}/batch_id={batch_id - 1}")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        updated = batch.select("window_end", "item_id", "cnt").persist()
+        try:
+            write_changes(updated, batch_id)
+        finally:
+            updated.unpersist()
+
+    def write_changes(updated: DataFrame, batch_id: int) -> None:
         old = previous_snapshot(batch_id)
-        updated = batch.select("window_end", "item_id", "cnt")
         touched = updated.select("window_end").distinct()
         old_touched = old.join(touched, "window_end", "left_semi")
         kept = old_touched.join(updated.select("window_end", "item_id"),
@@ -382,7 +385,8 @@ def hot_pages_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def _capped_replay(spark: SparkSession, data_dir: str, job: str):
     base, feeds = rp.prepare(spark, data_dir, ["ad_click_log"], job)
     run = rp.replay(spark, feeds,
-                    lambda clicks: start_click_cap(clicks, feeds[0].delay_ms, base))
+                    lambda clicks: start_click_cap(clicks, feeds[0].delay_ms, base,
+                                                   dropped=False))
     return base, feeds[0], run
 
 

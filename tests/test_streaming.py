@@ -41,8 +41,15 @@ def test_order_timeouts_stream_equals_batch(spark):
                  orders.order_timeouts_query(spark, data_dir))
 
 
+def test_warnings_stream_equals_batch(spark):
+    data_dir = os.path.join(data_root(), "odd")  # holds clicks over the cap
+    warned = ads.ad_blacklist_query(spark, data_dir)
+    assert warned.count() > 0
+    assert _same(jobs.ad_blacklist_stream_query(spark, data_dir), warned)
+
+
 def test_capped_clicks_stream_equals_batch(spark):
-    data_dir = _small()
+    data_dir = os.path.join(data_root(), "odd")
     assert _same(jobs.ad_clicks_by_province_stream_query(spark, data_dir),
                  ads.ad_clicks_by_province_query(spark, data_dir))
 
