@@ -4,12 +4,14 @@
     python -m eventide run hot_items --data /data/shop --out /results
     python -m eventide stream hot_items --source /landing/behavior_log --out /live \
         --delay "10 minutes"
+    python -m eventide load order_log --source /landing/order_log --out /live
     python -m eventide show hot_pages --data /data/shop -n 20
 
 ``run`` executes a job that writes its tables (and side outputs) under
 ``--out``; ``stream`` starts a streaming job over a landing folder of raw
-Parquet files, with a micro-batch and checkpoint about every second, and runs
-until stopped; ``show`` prints the first rows of a query.  The session comes
+Parquet files (with ``--text``, CSV or log files), with a micro-batch and
+checkpoint about every second, and runs until stopped; ``load`` does the same to
+publish a CSV feed as a typed table with a quarantine; ``show`` prints the first rows of a query.  The session comes
 from ``spark-submit`` settings when launched there, else a local one.
 """
 
@@ -22,8 +24,10 @@ from eventide.functions.durations import to_millis
 from eventide.plans import ads, items, orders, pages, payments, traffic
 from eventide.session import build_session
 from eventide.sources import ingest
-from eventide.sources.schemas import RAW_SCHEMAS
+from eventide.sources.tables import stream_raw
+from eventide.sources.text_feeds import TEXT_FEEDS
 from eventide.streaming import jobs as streams
+from eventide.streaming.text_feeds import start_text_feed
 
 # Streaming jobs: the raw feed each reads, and how to start it on a stream.
 STREAM_JOBS = {
@@ -94,10 +98,15 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--out", required=True, help="folder for the written tables")
     stream = sub.add_parser("stream", help="run a streaming job until stopped")
     stream.add_argument("job", choices=sorted(STREAM_JOBS))
-    stream.add_argument("--source", required=True, help="landing folder of raw Parquet files")
+    stream.add_argument("--source", required=True, help="landing folder of raw files")
+    stream.add_argument("--text", action="store_true", help="the files are CSV or log text")
     stream.add_argument("--out", required=True, help="folder for sinks and checkpoints")
     stream.add_argument("--delay", required=True,
                         help="allowed event-time disorder, e.g. '10 minutes'")
+    load = sub.add_parser("load", help="publish a CSV feed until stopped")
+    load.add_argument("table", choices=TEXT_FEEDS)
+    load.add_argument("--source", required=True, help="landing folder of CSV files")
+    load.add_argument("--out", required=True, help="folder for tables and checkpoints")
     show = sub.add_parser("show", help="print the first rows of a query")
     show.add_argument("query", choices=sorted(QUERIES))
     show.add_argument("--data", required=True)
@@ -113,10 +122,14 @@ def main(argv: list[str] | None = None) -> None:
         print(json.dumps(JOBS[args.job](spark, args.data, args.out), default=str))
     elif args.command == "stream":
         table, start = STREAM_JOBS[args.job]
-        raw = spark.readStream.schema(RAW_SCHEMAS[table]).parquet(args.source)
+        raw = stream_raw(spark, args.source, table, args.text)
         run = start(raw, to_millis(args.delay), args.out, streams.LIVE_TRIGGER)
         print(json.dumps(run.outputs))
         spark.streams.awaitAnyTermination()
+    elif args.command == "load":
+        run = start_text_feed(spark, args.source, args.table, args.out, streams.LIVE_TRIGGER)
+        print(json.dumps(run.outputs))
+        spark.streams.awaitAnyTermination()
     else:
         QUERIES[args.query](spark, args.data).show(args.n, truncate=False)
 

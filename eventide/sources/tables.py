@@ -38,6 +38,16 @@ def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
             .csv(path))
 
 
+def stream_raw(spark: SparkSession, path: str, table: str, text: bool = False) -> DataFrame:
+    """A raw feed as a stream of the files landing in a folder: Parquet, or text as it came."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
+    if not text:
+        return reader.parquet(path)
+    if table == "access_log":
+        return spark.readStream.text(path).withColumnRenamed("value", "line")
+    return reader.option("quote", "\u0000").csv(path)
+
+
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """Plain text, one record per line, as a ``line`` column."""
     return spark.read.text(path).withColumnRenamed("value", "line")

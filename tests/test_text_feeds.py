@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from eventide.sources.tables import stream_raw
 from eventide.sources.text_feeds import parse_feed_lines
+from eventide.streaming import jobs
 from eventide.streaming.replay import finish
 from eventide.streaming.text_feeds import start_text_feed
 
@@ -40,3 +42,11 @@ def test_restart_neither_loses_nor_repeats_lines(spark, tmp_path):
     rows, rejects = (spark.read.parquet(run.outputs[side]).collect() for side in ("rows", "rejects"))
     assert sorted(r.tx_id for r in rows) == ["first", "second"]
     assert sorted(r.line for r in rejects) == ["first,card,soon", "second,card,soon"]
+
+
+def test_jobs_run_on_text(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "views.csv").write_text("1,5,2,pv,1709856000\n1,5,2,pv,soon\n1,5,2,pv,1709870000\n")
+    raw = stream_raw(spark, str(tmp_path / "in"), "behavior_log", text=True)
+    run = finish(jobs.start_counts(jobs.page_views_counts(raw, 0), str(tmp_path / "out"), "page_views"))
+    assert [r.pv for r in spark.read.parquet(run.outputs["page_views"]).collect()] == [1]
