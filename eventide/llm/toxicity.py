@@ -2,11 +2,14 @@
 
 A document's features are the sequences of four, six and nine bytes that occur in it, lower-cased
 and hashed into a fixed table: parts of words, and whole stems with the space before them.  For every feature the naive Bayes log-count ratio says how much more
-often it occurs in toxic than in other labelled documents.  The features that separate the labels
-most significantly are kept, each scaled by its ratio, and a logistic regression weighs them.
+often it occurs in toxic than in other labelled documents.  Every feature weighs its ratio times a
+factor for how significant the ratio is, so chance finds count for little and no feature
+competes with others for a place.  A logistic regression sets the factors.
 
-Ratios count all labelled documents.  The regression alone is fitted on about ``fit_rows`` of
-them, chosen by a hash of the text, which bounds what the driver holds.  Labels are used nowhere else.
+Ratios count every distinct labelled text once for each label, so copies of a text do not
+outweigh others.  The regression has a few dozen factors to find and is fitted on about
+``fit_rows`` of these texts, chosen by a hash, which bounds what the driver holds.  It sees each
+text by the ratios that the other texts give.  Labels are used nowhere else.
 
 Missing and empty texts have no features and get the score of the intercept.  Repeated rows get
 the same score.  Without labels of both kinds every score is the share of toxic labels, or 0.
@@ -28,6 +31,8 @@ _SIZES = (4, 6, 9)
 _FACTORS = np.cumprod(np.full(max(_SIZES), 0x9E3779B1, np.uint32), dtype=np.uint32)  # powers of an odd number
 _PART = 1 << 20  # bytes of a text handled together
 _SMOOTHING = 1.0
+_LEVELS = np.array([0.5, 1, 1.5, 2, 3, 4, 5, 6, 8, 10, 14, 20])  # ratios over their standard errors
+_FACTOR_COUNT = 2 * (len(_LEVELS) + 1)  # levels of negative ratios, then of positive ones
 _SENT_LABELS = 1_000_000  # labels that are sent to every task; more are joined by a shuffle
 
 
@@ -44,9 +49,14 @@ def _codes(text: bytes) -> Iterator[np.ndarray]:
                 yield ((mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x2C1B3C6D)) >> np.uint32(32 - _BITS)
 
 
+def _distinct(codes: np.ndarray) -> np.ndarray:
+    codes = np.sort(codes)
+    return codes[np.r_[True, codes[1:] != codes[:-1]]] if len(codes) else codes
+
+
 def features_of(text: bytes) -> np.ndarray:
     """The distinct features of a text."""
-    return np.unique(np.concatenate([np.unique(codes) for codes in _codes(text)])) if text else np.empty(0, np.uint32)
+    return _distinct(np.concatenate([_distinct(codes) for codes in _codes(text)])) if text else np.empty(0, np.uint32)
 
 
 def _count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -59,25 +69,32 @@ def _count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"feature": seen, "toxic": counts[1, seen], "other": counts[0, seen]})
 
 
+def _ratios(counts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-count ratio of features and the number of its level, from texts with them and all texts by label."""
+    smooth = counts + _SMOOTHING
+    share = np.log(smooth / (sizes[:, None] + 2 * _SMOOTHING))
+    ratio = np.where(counts.any(axis=0), share[1] - share[0], 0.0)  # a feature never seen says nothing
+    level = np.searchsorted(_LEVELS, np.abs(ratio) / np.sqrt((1 / smooth).sum(axis=0)))
+    return ratio, level + (ratio > 0) * (len(_LEVELS) + 1)
+
+
+def _evidence(text: bytes, toxic: int, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sum of a counted text's ratios at each level, as the other texts give them."""
+    features = features_of(text)
+    own = np.array([1 - toxic, toxic])
+    ratio, level = _ratios(counts[:, features] - own[:, None], sizes - own)
+    return np.bincount(level, ratio, _FACTOR_COUNT)
+
+
 class Classifier:
-    """An intercept and a weight for each feature; most features have none."""
-
-    def __init__(self, features: np.ndarray, weights: np.ndarray, intercept: float) -> None:
-        self.features, self.weights, self.intercept = features, weights, intercept
-        self.place: np.ndarray | None = None
-
-    def present(self, text: bytes) -> np.ndarray:
-        """Positions of the known features that occur in the text."""
-        if self.place is None:
-            self.place = np.full(1 << _BITS, -1, np.int16)
-            self.place[self.features] = np.arange(len(self.features))
-        if not text:
-            return np.empty(0, np.int16)
-        found = [place[place >= 0] for place in (self.place[codes] for codes in _codes(text))]
-        return np.unique(np.concatenate(found))
+    """An intercept and a weight for each feature."""
+
+    def __init__(self, weights: np.ndarray, intercept: float) -> None:
+        self.weights, self.intercept = weights, intercept
 
     def score(self, text: bytes) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.intercept + self.weights[self.present(text)].sum(), -30, 30))))
+        total = self.intercept + self.weights[features_of(text)].sum(dtype=float)
+        return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
 def _fit_weights(x: np.ndarray, y: np.ndarray, ridge: float) -> np.ndarray:
@@ -85,7 +102,7 @@ def _fit_weights(x: np.ndarray, y: np.ndarray, ridge: float) -> np.ndarray:
     weight = np.zeros(x.shape[1])
     penalty = np.r_[np.full(x.shape[1] - 1, ridge), 1e-3]
     for _ in range(15):
-        p = 1 / (1 + np.exp(-np.clip(x @ weight.astype(np.float32), -30, 30)))
+        p = 1 / (1 + np.exp(-np.clip(x @ weight, -30, 30)))
         curve = (x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty)
         step = np.linalg.solve(curve, x.T @ (y - p) - penalty * weight)
         weight = weight + step
@@ -94,36 +111,40 @@ def _fit_weights(x: np.ndarray, y: np.ndarray, ridge: float) -> np.ndarray:
     return weight
 
 
-def fit(labelled: DataFrame, max_features: int = 800, fit_rows: int = 20_000, ridge: float = 1.0) -> Classifier:
+def _distinct_texts(labelled: DataFrame) -> DataFrame:
+    """One row for each text and label; texts are shuffled only when there are very many."""
+    rows = saved(labelled.where(F.col("toxic").isin(0, 1)).select(utf8("text").alias("text"), "toxic").select(
+        "*", F.xxhash64("text").alias("draw"), F.monotonically_increasing_id().alias("place")), "toxicity")
+    first = saved(rows.groupBy("draw", "toxic").agg(F.min("place").alias("place")).select("place"), "toxicity-texts")
+    few = first.count() <= _SENT_LABELS
+    return rows.join(F.broadcast(first) if few else first, "place", "left_semi")
+
+
+def fit(labelled: DataFrame, fit_rows: int = 20_000, ridge: float = 1.0) -> Classifier:
     """Train on documents with columns ``text`` and ``toxic`` (0 or 1)."""
-    rows = saved(labelled.where(F.col("toxic").isin(0, 1)).select(utf8("text").alias("text"), "toxic"), "toxicity")
-    sizes = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
-    toxic, other = sizes.get(1, 0), sizes.get(0, 0)
-    if not toxic or not other:
-        share = toxic / max(1, toxic + other)
-        return Classifier(np.empty(0, np.int64), np.empty(0), float(np.log((share + 1e-9) / (1 - share + 1e-9))))
-    counts = rows.mapInPandas(_count_features, "feature int, toxic long, other long").groupBy("feature").agg(
-        F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    in_toxic = (F.col("toxic") + _SMOOTHING) / (toxic + 2 * _SMOOTHING)
-    in_other = (F.col("other") + _SMOOTHING) / (other + 2 * _SMOOTHING)
-    error = F.sqrt(1 / (F.col("toxic") + _SMOOTHING) + 1 / (F.col("other") + _SMOOTHING))
-    ratios = counts.withColumn("ratio", F.log(in_toxic / in_other))
-    best = ratios.orderBy(F.desc(F.abs("ratio") / error), "feature").limit(max_features).collect()
-    known = Classifier(np.array([row["feature"] for row in best]), np.ones(len(best)), 0.0)
-    ratio = np.array([row["ratio"] for row in best])
-
-    def occurring(texts: pd.Series) -> pd.Series:
-        return pd.Series([known.present(text).tolist() for text in texts])
-
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int((1 << 20) * fit_rows / (toxic + other))
+    rows = _distinct_texts(labelled)
+    found = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
+    sizes = np.array([found.get(0, 0), found.get(1, 0)])
+    if not sizes.all():
+        share = sizes[1] / max(1, sizes.sum())
+        return Classifier(np.zeros(1 << _BITS, np.float32), float(np.log((share + 1e-9) / (1 - share + 1e-9))))
+    table = rows.select("text", "toxic").mapInPandas(
+        _count_features, "feature int, toxic long, other long").groupBy("feature").agg(
+            F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).toArrow()
+    counts = np.zeros((2, 1 << _BITS), np.int64)
+    counts[:, table["feature"].to_numpy()] = table["other"].to_numpy(), table["toxic"].to_numpy()
+
+    def evidence(texts: pd.Series, toxic: pd.Series) -> pd.Series:
+        return pd.Series([_evidence(*row, counts, sizes) for row in zip(texts, toxic, strict=True)])
+
+    drawn = F.pmod("draw", F.lit(1 << 20)) < int((1 << 20) * fit_rows / sizes.sum())
     sample = rows.where(drawn).select(
-        "toxic", F.pandas_udf(occurring, "array<int>")("text").alias("present")).limit(2 * fit_rows).collect()
-    x = np.zeros((len(sample), len(best) + 1), np.float32)
-    x[:, -1] = 1
-    for i, row in enumerate(sample):
-        x[i, row["present"]] = ratio[row["present"]]
-    weight = _fit_weights(x, np.array([row["toxic"] for row in sample], np.float32), ridge)
-    return Classifier(known.features, weight[:-1] * ratio, float(weight[-1]))
+        "toxic", F.pandas_udf(evidence, "array<double>")("text", "toxic").alias("evidence")).limit(2 * fit_rows).collect()
+    x = np.array([[*row["evidence"], 1.0] for row in sample])
+    scale = np.sqrt(np.square(x).mean(axis=0)) + 1e-9
+    weight = _fit_weights(x / scale, np.array([row["toxic"] for row in sample], float), ridge) / scale
+    ratio, level = _ratios(counts, sizes)
+    return Classifier((weight[level] * ratio).astype(np.float32), float(weight[-1]))
 
 
 def score_documents(docs: DataFrame, classifier: Classifier) -> DataFrame:

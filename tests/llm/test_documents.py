@@ -163,6 +163,20 @@ def test_toxicity_on_held_out_documents(spark):
     assert all(r["score"] < 0.01 for r in toxicity.score_documents(new, nobody).collect())
 
 
+def test_toxic_words_count_beside_many_copies_of_one_text(spark):
+    # all texts and words are made up
+    def row(i: int) -> tuple:
+        toxic = i % 4 == 0
+        return prose(i, 60) + (f" you {random.Random(i).choice(['blorgish', 'snarvoid'])} thing" if toxic else ""), int(toxic)
+
+    unlike = random.Random(1)
+    copied = " ".join("".join(unlike.choices("bcdfghjklmnpqrstvwxz", k=8)) for _ in range(300))
+    labelled = spark.createDataFrame([row(i) for i in range(400)] + [(copied, 1)] * 150, "text string, toxic int")
+    new = spark.createDataFrame([row(i) for i in range(1000, 1100)], "text string, toxic int")
+    scored = toxicity.score_documents(new, toxicity.fit(labelled)).collect()
+    assert all((r["score"] >= 0.5) == bool(r["toxic"]) for r in scored)
+
+
 def test_scores_of_whole_documents(docs, texts):
     training = docs.withColumn("training", docs["doc_id"] % 7 != 2)
     found = perplexity.score_documents(training).collect()
