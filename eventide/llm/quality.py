@@ -4,12 +4,13 @@ Fixed rules reject documents with fewer than 50 words and those that mostly repe
 themselves.  For the others, four statistics say how a text is written, whatever its length:
 mean word length, share of symbols, share of repeated lines and share of repeated word
 windows.  For every language and source the minimum-covariance-determinant method finds the
-centre and covariance of the most ordinary three quarters of the documents, so junk does not
-shift what counts as ordinary.  A document is rejected when its Mahalanobis distance from that
+centre and covariance of the most ordinary half of the distinct texts, so junk below half of
+them does not shift what counts as ordinary, nor do copies, however many.  A document is rejected when its Mahalanobis distance from that
 centre is beyond ``limit``.
 
-The estimate concentrates step by step: from medians and quartiles it takes the three quarters
-of each group with the least distances, computes their mean and covariance, and repeats.  All
+The estimate concentrates step by step: it starts from the shortest interval of each statistic
+that holds half of a group, takes the half of the group with the least distances, computes its
+mean and covariance, and repeats.  All
 steps are aggregations over groups, so a group of any size is summed before it is shuffled.
 Small groups lean on the figures of all documents.
 
@@ -36,7 +37,8 @@ _FOLLOWING = bytes(range(0x80, 0xC0))  # all bytes of a UTF-8 character but its
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 _GROUP = ["lang", "source"]
 
-_KEPT_SHARE = 0.75
+_KEPT_SHARE = 0.5
+_CUTS = 20  # equal parts of a group between which the shortest half is sought
 _STEPS = 3
 _LEAN = 50  # documents that the figures of all documents count for in each group
 # Spreads too small to matter, for word length (log), symbols, repeated lines, repeated words.
@@ -145,15 +147,23 @@ def _model_of(rows: DataFrame, scale: float) -> DataFrame:
         _invert(scale), "lang string, source string, centre array<double>, precision array<double>")
 
 
+def _shortest_half(quantiles: Column) -> Column:
+    """Width and start of the shortest interval between quantiles that holds half of the values."""
+    half = _CUTS // 2
+    return F.array_min(F.array(*(F.struct((quantiles[i + half] - quantiles[i]).alias("width"),
+                                          quantiles[i].alias("start")) for i in range(half + 1))))
+
+
 def fit_model(counted: DataFrame) -> DataFrame:
-    """``(lang, source, centre, precision)`` estimated from the documents that pass the fixed rules."""
+    """``(lang, source, centre, precision)`` estimated from the distinct texts that pass the fixed rules."""
     size = len(_LEAST_SPREAD)
-    rows = counted.where(~_base_failed()).select(*_GROUP, "counts")
-    quartiles = rows.groupBy(*_GROUP).agg(
-        F.array(*(F.percentile_approx(x, [0.25, 0.5, 0.75], 1000) for x in _statistics())).alias("q"))
-    spread = [F.pow((F.col("q")[i][2] - F.col("q")[i][0]) / 1.349, 2) + _LEAST_SPREAD[i] ** 2 for i in range(size)]
-    model = quartiles.select(
-        *_GROUP, F.array(*(F.col("q")[i][1] for i in range(size))).alias("centre"),
+    rows = saved(counted.where(~_base_failed()).select(*_GROUP, "text_hash", "counts").distinct(), "quality-texts")
+    cuts = [i / _CUTS for i in range(_CUTS + 1)]
+    halves = rows.groupBy(*_GROUP).agg(
+        F.array(*(_shortest_half(F.percentile_approx(x, cuts, 1000)) for x in _statistics())).alias("half"))
+    spread = [F.pow(F.col("half")[i]["width"] / 1.349, 2) + _LEAST_SPREAD[i] ** 2 for i in range(size)]
+    model = halves.select(
+        *_GROUP, F.array(*(F.col("half")[i]["start"] + F.col("half")[i]["width"] / 2 for i in range(size))).alias("centre"),
         F.array(*(1 / spread[i] if i == j else F.lit(0.0) for i in range(size) for j in range(size))).alias("precision"))
     for _ in range(_STEPS):
         far = saved(_with_model(rows, saved(model, "quality-model")).select(
@@ -166,9 +176,9 @@ def fit_model(counted: DataFrame) -> DataFrame:
 
 
 def count_texts(docs: DataFrame) -> DataFrame:
-    """The documents with a struct column ``counts``."""
+    """The documents with a struct column ``counts`` and a hash of the text."""
     counts = F.pandas_udf(_count_batches, ", ".join(f"{name} long" for name in _COUNTS))
-    return docs.withColumn("counts", counts(utf8("text")))
+    return docs.withColumn("counts", counts(utf8("text"))).withColumn("text_hash", F.xxhash64(utf8("text")))
 
 
 def judge(counted: DataFrame, model: DataFrame, limit: float = _LIMIT) -> DataFrame:
@@ -181,13 +191,13 @@ def judge(counted: DataFrame, model: DataFrame, limit: float = _LIMIT) -> DataFr
 
 def drop_low_quality(docs: DataFrame, limit: float = _LIMIT) -> DataFrame:
     """The documents that pass; their texts are read twice and never shuffled."""
-    counts = saved(count_texts(docs.select(*_GROUP, "text")).select(*_GROUP, "counts"), "quality-counts")
+    counts = saved(count_texts(docs.select(*_GROUP, "text")).select(*_GROUP, "text_hash", "counts"), "quality-counts")
     return judge(count_texts(docs), fit_model(counts), limit).where("kept").select(docs.columns)
 
 
 def document_quality_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, fixed rules and verdict for every document."""
     docs = read_table(spark, data_dir, "documents")
-    counted = saved(count_texts(docs).select("doc_id", *_GROUP, "counts"), "quality-counts")
+    counted = saved(count_texts(docs).select("doc_id", *_GROUP, "text_hash", "counts"), "quality-counts")
     return judge(counted, fit_model(counted)).select(
         "doc_id", *(f"counts.{name}" for name in _COUNTS if name != "n_lines"), "base_failed", "kept", "distance")

@@ -149,6 +149,15 @@ def test_quality_counts_and_outliers(spark, docs):
     assert quality.text_counts("a b c a b c\n\na b c a b c\n é#".encode()) == (13, 14, 1, 3, 1, 12)
 
 
+def test_quality_rejects_junk_that_fills_much_of_a_group(spark):
+    def junk(i: int) -> str:  # text made up to look broken
+        return " ".join(w + "###" for w in prose(i, 100).split())
+
+    rows = [(i, prose(i, 120)) for i in range(200)] + [(500 + i, junk(i)) for i in range(120)] + [(900, junk(900))] * 300
+    docs = spark.createDataFrame([(i, t, "en", "a", 0.0, "", "") for i, t in rows], SCHEMA)
+    assert {r["doc_id"] for r in quality.drop_low_quality(docs).collect()} == set(range(200))
+
+
 def test_toxicity_on_held_out_documents(spark):
     def row(i: int) -> tuple:
         toxic = i % 4 == 0
