@@ -29,8 +29,11 @@ HOST_RULES = [
 ]
 
 # Blocked patterns over lower-cased host and path, each with the words every match contains.
+# The words stand whole in the address: a word with another ending needs a rule of its own.
 PATTERN_RULES = [
-    (r"(^|[.-])ads?-track(er|ing)?[.-]", ["track"]),
+    (r"(^|[.-])ads?-track[.-]", ["track"]),
+    (r"(^|[.-])ads?-tracker[.-]", ["tracker"]),
+    (r"(^|[.-])ads?-tracking[.-]", ["tracking"]),
     (r"(^|[.-])adult-[a-z]+[.-]", ["adult"]),
     (r"(^|[.-])casino-[a-z]+[.-]", ["casino"]),
     (r"(^|[.-])cheap-(meds|pills)[.-]", ["cheap"]),
