@@ -1,7 +1,7 @@
 """Mix sources to target weights by Sainte-Laguë apportionment of equal-token blocks.
 
-Each source is dealt into cells of about ``cell_tokens`` words by a seeded hash.  The mix is
-a number of blocks of ``block_tokens`` words.  Blocks go to sources, and then to the cells of
+Each source is dealt into cells by a seeded hash, of about ``cell_tokens`` words or, where texts
+are short, ``cell_rows`` texts, so a cell always fits one task.  The mix is a number of blocks of ``block_tokens`` words.  Blocks go to sources, and then to the cells of
 each source, by highest quotients: the next block goes where target / (2 * blocks + 1) is
 largest.  That gives integer quotas whose sums are exact at both levels.
 
@@ -81,7 +81,7 @@ def _cell_quotas(cells: DataFrame, block_tokens: int, repeats: int) -> DataFrame
 
 
 def mix(docs: DataFrame, weights: Sequence[float], share: float = 1.5, repeats: int = 2,
-        block_tokens: int = 64, cell_tokens: int = 4_000_000, seed: int = _SEED) -> DataFrame:
+        block_tokens: int = 64, cell_tokens: int = 4_000_000, cell_rows: int = 100_000, seed: int = _SEED) -> DataFrame:
     """``(doc_id, size, source_size, target, taken)``: how many words the mix takes of each document.
 
     ``weights`` go to the sources in the order of their names, a missing name last, and
@@ -90,7 +90,8 @@ def mix(docs: DataFrame, weights: Sequence[float], share: float = 1.5, repeats:
     """
     sized = saved(docs.select("doc_id", "source", word_count("text").alias("size"),
                               F.xxhash64(F.lit(seed), "doc_id").alias("draw")), "sizes")
-    sources = sized.groupBy("source").agg(F.sum("size").alias("words")).collect()
+    sources = sized.groupBy("source").agg(
+        F.sum("size").alias("words"), F.count_if(F.col("size") > 0).alias("texts")).collect()
     sources.sort(key=lambda row: (row["source"] is None, row["source"] or ""))
     words = np.array([row["words"] for row in sources], float)
     weight = np.array([weights[i % len(weights)] for i in range(len(sources))], float)
@@ -98,11 +99,11 @@ def mix(docs: DataFrame, weights: Sequence[float], share: float = 1.5, repeats:
     quotas = sainte_lague(targets, np.ceil(repeats * words / block_tokens), round(targets.sum() / block_tokens))
     recipe = docs.sparkSession.createDataFrame(
         [(i, row["source"], int(row["words"]), float(targets[i]), int(quotas[i]),
-          max(1, math.ceil(row["words"] / cell_tokens))) for i, row in enumerate(sources)],
+          max(1, math.ceil(row["words"] / cell_tokens), math.ceil(row["texts"] / cell_rows))) for i, row in enumerate(sources)],
         "source_number long, name string, source_size long, target double, quota long, cells long")
 
-    dealt = sized.join(recipe, F.col("source").eqNullSafe(F.col("name"))).withColumn(
-        "cell", F.pmod("draw", "cells"))
+    known = sized.join(recipe, F.col("source").eqNullSafe(F.col("name")))
+    dealt = known.where("size > 0").withColumn("cell", F.pmod("draw", "cells"))
     cells = dealt.groupBy("source_number", "cell", "quota").agg(F.sum("size").alias("cell_size"))
     stream = Window.partitionBy("source_number", "cell").orderBy("draw", "doc_id", "size")
     before = F.sum("size").over(stream.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
@@ -110,8 +111,9 @@ def mix(docs: DataFrame, weights: Sequence[float], share: float = 1.5, repeats:
         _cell_quotas(cells, block_tokens, repeats), ["source_number", "cell"])
     readings = [F.greatest(F.lit(0), F.least("size", F.col("quota") * block_tokens - F.col("before")
                                              - F.col("cell_size") * reading)) for reading in range(repeats)]
-    return placed.select("doc_id", "size", "source_size", "target",
-                         sum(readings[1:], readings[0]).cast("long").alias("taken"))
+    columns = ["doc_id", "size", "source_size", "target"]
+    return placed.select(*columns, sum(readings[1:], readings[0]).cast("long").alias("taken")).union(
+        known.where("size = 0").select(*columns, F.lit(0).cast("long").alias("taken")))
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float], **options) -> DataFrame:

@@ -137,6 +137,16 @@ def test_mix_comes_near_its_targets(docs):
     assert mixing.mixed_documents(docs, (5, 2, 1)).columns == docs.columns
 
 
+def test_mix_deals_short_texts_into_cells(spark, monkeypatch):
+    cells, share_out = [], mixing._cell_quotas
+    monkeypatch.setattr(mixing, "_cell_quotas", lambda found, *rest: cells.append(found) or share_out(found, *rest))
+    docs = spark.range(3000).selectExpr("id AS doc_id", "'a' AS source", "if(id < 1000, 'word', '') AS text")
+    found = mixing.mix(docs, (1,), block_tokens=4, cell_rows=100).collect()
+    assert cells[0].count() == 10
+    assert len(found) == 3000 and sum(r["taken"] for r in found) == 1500
+    assert all(r["taken"] == 0 for r in found if r["doc_id"] >= 1000)
+
+
 def test_quality_counts_and_outliers(spark, docs):
     good = [(i, prose(i, 120), "en", "a", 0.0, "", "") for i in range(200)]
     junk = [(500 + i, " ".join(w + "###" for w in prose(i, 100).split()), "en", "a", 0.0, "", "") for i in range(20)]
