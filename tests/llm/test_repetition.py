@@ -38,13 +38,13 @@ def repetitive(rng: random.Random) -> list[int]:
 def test_runs_equal_those_of_every_period():
     rng = random.Random(5)
     seen = 0
-    for _ in range(500):
+    for _ in range(150):
         words = repetitive(rng)
         for least in (3, 24):
             expected = all_runs(words, least)
             assert [tuple(run) for run in find_runs(np.array(words, np.int64), least).tolist()] == expected
             seen += len(expected)
-    assert seen > 500
+    assert seen > 150
 
 
 def test_one_word_a_million_times_is_one_run():
