@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from eventide.operators import sequencing
 from eventide.operators.progress import prior_max
 from eventide.operators.sequencing import first_following, running_ordinal
 
@@ -29,12 +30,27 @@ def _rows(seed: int, n: int = 600):
 
 def test_running_ordinal_matches_row_number_with_a_hot_key(spark):
     df = spark.createDataFrame(_rows(1), "seq long, key long, ts timestamp, tie string, kind string")
+    df = df.withColumn("key", F.nullif("key", F.lit(3)))  # a missing key is a key of its own
     order = [F.col("ts").asc(), F.col("tie").asc_nulls_first(), F.col("seq").asc()]
-    got = running_ordinal(df, ["key"], "ts", order, "ordinal", split="10 minutes")
     plain = df.withColumn("ordinal",
                           F.row_number().over(Window.partitionBy("key").orderBy(*order)))
-    assert sorted(got.select("seq", "ordinal").collect()) == \
-        sorted(plain.select("seq", "ordinal").collect())
+    for hot_rows in (None, 50, 0):  # no key spread, one, all
+        got = running_ordinal(df, ["key"], order, "ordinal", hot_rows)
+        assert got.columns == plain.columns
+        assert sorted(got.select("seq", "ordinal").collect()) == \
+            sorted(plain.select("seq", "ordinal").collect())
+
+
+def test_clicks_of_one_second_spread_over_tasks(spark, monkeypatch):
+    tables = []
+    store = sequencing.stored
+    monkeypatch.setattr(sequencing, "stored", lambda df, name: tables.append(store(df, name)) or tables[-1])
+    rows = spark.range(40_000).select(
+        F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("key"), F.lit(T0).alias("ts"))
+    hot = running_ordinal(rows, ["key"], [F.col("ts").asc()]).where("key = -1")
+    assert hot.agg(F.min("ordinal"), F.max("ordinal"), F.count_distinct("ordinal")).first() == (1, 20_000, 20_000)
+    shares = sorted(r["count"] for r in tables[-1].groupBy(F.shiftright("__at", 33)).count().collect())
+    assert len(shares) == 8 and shares[-1] < 2 * shares[4]
 
 
 def test_first_following_matches_brute_force_with_a_hot_key(spark):
