@@ -161,10 +161,9 @@ def tumbling_distinct(df: DataFrame, ts: str, keys: Sequence[str], value: str,
             .select(window_end_of(), *_cols(keys), count_name))
 
 
-def bitmap_distinct(df: DataFrame, ts: str, value: str,
-                    position: Callable[[Column], Column], size: str | int,
-                    count_name: str = "uv") -> DataFrame:
-    """Number of distinct bit positions of ``value`` per tumbling window.
+def window_bitmaps(df: DataFrame, ts: str, value: str, position: Callable[[Column], Column],
+                   size: str | int) -> DataFrame:
+    """The set bit positions of ``value`` per tumbling window: ``window, bucket, bitmap``.
 
     ``position`` maps the value column to its bit position.  Repeats collapse
     map-side to distinct (window, value) first, so each value is hashed once per
@@ -178,13 +177,18 @@ def bitmap_distinct(df: DataFrame, ts: str, value: str,
     distinct_values = df.select(window, F.col(value)).distinct()
     pos = position(F.col(value))
     located = distinct_values.select(
-        "window", F.bitmap_bucket_number(pos).alias("__bucket"),
+        "window", F.bitmap_bucket_number(pos).alias("bucket"),
         F.bitmap_bit_position(pos).alias("__bit"))
-    routed = located.repartition(_shuffle_partitions(df), "window", "__bucket")
-    per_bucket = (routed.groupBy("window", "__bucket")
-                  .agg(F.bitmap_count(F.bitmap_construct_agg("__bit")).alias("__bits")))
-    return (per_bucket.groupBy("window")
-            .agg(F.sum("__bits").cast("bigint").alias(count_name))
+    routed = located.repartition(_shuffle_partitions(df), "window", "bucket")
+    return routed.groupBy("window", "bucket").agg(F.bitmap_construct_agg("__bit").alias("bitmap"))
+
+
+def bitmap_distinct(df: DataFrame, ts: str, value: str,
+                    position: Callable[[Column], Column], size: str | int,
+                    count_name: str = "uv") -> DataFrame:
+    """Number of distinct bit positions of ``value`` per tumbling window."""
+    return (window_bitmaps(df, ts, value, position, size).groupBy("window")
+            .agg(F.sum(F.bitmap_count("bitmap")).cast("bigint").alias(count_name))
             .select(window_end_of(), count_name))
 
 

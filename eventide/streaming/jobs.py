@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.functions.durations import to_millis
-from eventide.functions.eventtime import day_at_offset
 from eventide.operators.ranking import top_n
 from eventide.operators.windows import sliding_count, tumbling_count, window_end_of
 from eventide.plans.ads import DAY_OFFSET_HOURS, PASS, WARN, WARNING_MESSAGE
@@ -35,10 +34,12 @@ from eventide.sources.ingest import (
     ingest_orders,
     ingest_receipts,
 )
+from eventide.sources.tables import read_raw
 from eventide.streaming import replay as rp
 from eventide.streaming import state as st
+from eventide.streaming.click_cap import capped_clicks, rocksdb_state
 from eventide.streaming.replay import StreamRun
-from eventide.streaming.sinks import start_batch_writer, start_file_sink
+from eventide.streaming.sinks import start_batch_writer, start_file_sink, start_query
 
 
 # Trigger for a job that keeps running: one micro-batch, and one checkpoint, per second.
@@ -145,50 +146,63 @@ def start_hot_pages(raw_lines: DataFrame, delay_ms: int, base: str, n: int = 5,
 
 # ---------------------------------------------------------------- ad clicks
 
-def capped_click_stream(raw: DataFrame, delay_ms: int, max_count: int = 100,
-                        offset_hours: int = DAY_OFFSET_HOURS, dropped: bool = True) -> DataFrame:
-    """Clicks numbered per (user, ad, UTC+8 day) in event-time order, with status.
+def capped_click_stream(raw: DataFrame, delay_ms: int, max_count: int = 100, per_ad: bool = True,
+                        reset_offset_hours: int | None = DAY_OFFSET_HOURS,
+                        dropped: bool = True) -> DataFrame:
+    """Clicks numbered per user and ad, or per user, in event-time order, with status.
 
-    Without ``dropped`` clicks, a key keeps no more than ``max_count + 1`` clicks waiting.
+    Without ``dropped`` clicks, a key keeps few clicks waiting however many come.
     """
-    clicks = (ingest_ad_clicks(raw).rows.withWatermark("ts", _delay(delay_ms))
-              .withColumn("day", day_at_offset("ts", offset_hours))
-              .withColumn("ts_us", F.unix_micros("ts")))
-    return (clicks.select("user_id", "ad_id", "day", "province", "city", "ts_us", "ts")
-            .groupBy("user_id", "ad_id", "day")
-            .applyInPandasWithState(st.cap_function(max_count, offset_hours, dropped),
-                                    st.CAP_OUTPUT_SCHEMA, st.CAP_STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+    clicks = ingest_ad_clicks(raw).rows.withWatermark("ts", _delay(delay_ms))
+    return capped_clicks(clicks, max_count, per_ad, reset_offset_hours, dropped)
 
 
 def start_click_cap(raw: DataFrame, delay_ms: int, base: str, max_count: int = 100,
-                    trigger: dict | None = None, dropped: bool = True) -> StreamRun:
+                    trigger: dict | None = None, dropped: bool = True, per_ad: bool = True,
+                    reset_offset_hours: int | None = DAY_OFFSET_HOURS) -> StreamRun:
     """Write capped clicks routed by status; ``status=warn`` is the warning sink."""
     path = f"{base}/capped_clicks"
-    q = start_file_sink(capped_click_stream(raw, delay_ms, max_count, dropped=dropped), path,
-                        f"{base}/_checkpoints/capped_clicks", partition_by=["status"],
-                        trigger=trigger)
+    capped = capped_click_stream(raw, delay_ms, max_count, per_ad, reset_offset_hours, dropped)
+    with rocksdb_state(raw.sparkSession):
+        q = start_file_sink(capped, path, f"{base}/_checkpoints/capped_clicks",
+                            partition_by=["status"], trigger=trigger)
     return StreamRun({"capped_clicks": path, "warnings": f"{path}/status={WARN}"}, [q])
 
 
-def start_province_counts(spark: SparkSession, capped_path: str, sentinel_path: str,
-                          delay_ms: int, base: str, size: str = "10 minutes",
-                          trigger: dict | None = None) -> StreamRun:
+def start_province_counts(spark: SparkSession, capped_path: str, delay_ms: int, base: str,
+                          size: str = "10 minutes", trigger: dict | None = None,
+                          closing_path: str | None = None) -> StreamRun:
     """Count passed clicks per province and window from the capped-click sink.
 
-    ``sentinel_path`` holds rows that close the last windows at the end of a
+    ``closing_path`` holds rows that close the last windows at the end of a
     replay (the sentinel click never leaves the cap's buffer).
     """
     schema = ("user_id long, ad_id long, province string, city string, ts timestamp, "
               "day date, ordinal long, status string")
-    passed = (spark.readStream.schema(schema).parquet(capped_path)
+    clicks = (spark.readStream.schema(schema).parquet(capped_path)
               .where(F.col("status") == F.lit(PASS)).select("province", "ts"))
-    closing = spark.readStream.schema("province string, ts timestamp").parquet(sentinel_path)
-    clicks = passed.unionByName(closing).withWatermark("ts", _delay(delay_ms))
+    if closing_path:
+        clicks = clicks.unionByName(
+            spark.readStream.schema("province string, ts timestamp").parquet(closing_path))
+    clicks = clicks.withWatermark("ts", _delay(delay_ms))
     return start_counts(tumbling_count(clicks, "ts", ["province"], size), base,
                         "ad_clicks_by_province", trigger)
 
 
+def start_capped_province_counts(raw: DataFrame, delay_ms: int, base: str, trigger: dict,
+                                 **cap_options) -> StreamRun:
+    """Cap clicks and count those that pass, as two queries that keep running.
+
+    Clicks that have landed are capped first, so that the second query finds the
+    commit log of the first one's sink and reads nothing twice.
+    """
+    _wait(start_click_cap(raw, delay_ms, base, **cap_options))
+    cap = start_click_cap(raw, delay_ms, base, trigger=trigger, **cap_options)
+    counts = start_province_counts(raw.sparkSession, cap.outputs["capped_clicks"], delay_ms, base,
+                                   trigger=trigger)
+    return StreamRun(cap.outputs | counts.outputs, cap.queries + counts.queries)
+
+
 # ---------------------------------------------------------------- orders and payments
 
 def order_timeout_stream(raw: DataFrame, delay_ms: int, within: str = "15 minutes",
@@ -215,6 +229,28 @@ def start_order_timeouts(raw: DataFrame, delay_ms: int, base: str, within: str =
     return StreamRun({"order_timeouts": path, "timeouts": f"{path}/status=timeout"}, [q])
 
 
+def orders_awaiting_payment(spark: SparkSession, base: str, as_of_us: int,
+                            within: str = "15 minutes") -> DataFrame:
+    """What a stopped order-timeout job holds: ``order_id, create_ts, deadline_ts, waited_s``.
+
+    Reads the job's saved state as a table and leaves it as it is, so the job can go on.  A
+    creation waits, in the state, among those pending or among the rows that the watermark
+    hasn't passed yet; there a later payment may have come already.
+    """
+    state = spark.read.format("statestore").load(f"{base}/_checkpoints/order_timeouts")
+    held = state.select(
+        F.col("key.order_id").alias("order_id"),
+        F.from_json("value.groupState.buffer", "array<array<bigint>>").alias("rows"),
+        F.from_json("value.groupState.pending", "array<bigint>").alias("pending"))
+    times = lambda kind: F.transform(F.filter("rows", lambda row: row[2] == kind), lambda row: row[0])
+    last_pay = F.coalesce(F.array_max(times(1)), F.lit(0))
+    creates = held.select("order_id", last_pay.alias("last_pay"), F.explode(F.concat("pending", times(0))).alias("us"))
+    deadline = F.col("us") + to_millis(within) * 1000
+    return creates.where((F.col("us") > F.col("last_pay")) & (deadline > as_of_us)).select(
+        "order_id", F.timestamp_micros("us").alias("create_ts"), F.timestamp_micros(deadline).alias("deadline_ts"),
+        F.floor((as_of_us - F.col("us")) / 1_000_000).alias("waited_s"))
+
+
 def reconcile_stream(raw_orders: DataFrame, raw_receipts: DataFrame, pay_delay_ms: int,
                      receipt_delay_ms: int, tolerance: str = "15 seconds") -> DataFrame:
     """Watermarked full outer stream-stream join of pays and receipts.
@@ -287,12 +323,19 @@ def start_hot_items_changelog(spark: SparkSession, raw: DataFrame, delay_ms: int
     those, compares them with the previous snapshot of the same windows, and
     writes the differences (``is_add`` true for a row entering or changing,
     false for one leaving) beside the new snapshot, both under the batch id.
-    Work per batch follows the windows it touches; the snapshot itself holds
-    ``n`` rows per window.
+    Windows that the watermark has closed can't change: they leave the snapshot for
+    the folder of closed windows, each once, so the snapshot stays as small as the
+    allowed disorder.  :func:`current_top_items` reads both together.
     """
     counts = item_counts(raw, delay_ms, size, slide, panes=False)
     snapshots = f"{base}/snapshots"
     changes = f"{base}/hot_items_changelog"
+    running: list = []
+
+    def closed_until() -> str | None:
+        """The watermark of the batch before, below which no row is accepted any more."""
+        progress = running[0].lastProgress if running else None
+        return progress and progress["eventTime"].get("watermark")
 
     def previous_snapshot(batch_id: int) -> DataFrame:
         if batch_id == 0:
@@ -316,7 +359,9 @@ def start_hot_items_changelog(spark: SparkSession, raw: DataFrame, delay_ms: int
         reranked = top_n(candidates, ["window_end"],
                          [F.col("cnt").desc(), F.col("item_id").asc()], n)
         untouched = old.join(touched, "window_end", "left_anti")
-        untouched.unionByName(reranked).write.mode("overwrite").parquet(
+        closed = F.col("window_end") <= F.lit(closed_until() or "1970-01-01T00:00:00Z").cast("timestamp")
+        untouched.where(closed).write.mode("overwrite").parquet(f"{base}/closed_windows/batch_id={batch_id}")
+        untouched.where(~closed).unionByName(reranked).write.mode("overwrite").parquet(
             f"{snapshots}/batch_id={batch_id}")
         snapshot = spark.read.schema(CHANGELOG_SCHEMA).parquet(f"{snapshots}/batch_id={batch_id}")
         # only touched windows can differ from the previous snapshot
@@ -329,8 +374,18 @@ def start_hot_items_changelog(spark: SparkSession, raw: DataFrame, delay_ms: int
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", f"{base}/_checkpoints/changelog")
               .foreachBatch(on_batch))
-    q = writer.trigger(**(trigger or {"availableNow": True})).start()
-    return StreamRun({"hot_items_changelog": changes, "snapshots": snapshots}, [q])
+    running.append(start_query(counts, writer, trigger))
+    return StreamRun({"hot_items_changelog": changes, "snapshots": snapshots,
+                      "closed_windows": f"{base}/closed_windows"}, running)
+
+
+def current_top_items(spark: SparkSession, base: str) -> DataFrame:
+    """The ranking that the changelog has led to: ``window_end, item_id, cnt, rnk``."""
+    read = spark.read.schema(f"{CHANGELOG_SCHEMA}, batch_id long")
+    last = spark.read.schema("batch_id long").parquet(f"{base}/snapshots").agg(F.max("batch_id")).first()[0]
+    # A batch that failed after closing windows is repeated, so later closings don't count yet.
+    closed = read.parquet(f"{base}/closed_windows").where(F.col("batch_id") <= last)
+    return read.parquet(f"{base}/snapshots").where(F.col("batch_id") == last).unionByName(closed).drop("batch_id")
 
 
 # ---------------------------------------------------------------- replay queries
@@ -404,8 +459,8 @@ def ad_clicks_by_province_stream_query(spark: SparkSession, data_dir: str) -> Da
                              rp.SENTINEL_EPOCH_S)], "province string, ts_s long")
      .select("province", F.timestamp_seconds("ts_s").alias("ts"))
      .write.parquet(closing))
-    counts = _wait(start_province_counts(spark, run.outputs["capped_clicks"], closing,
-                                         feed.delay_ms, base))
+    counts = _wait(start_province_counts(spark, run.outputs["capped_clicks"], feed.delay_ms, base,
+                                         closing_path=closing))
     return spark.read.parquet(counts.outputs["ad_clicks_by_province"])
 
 
@@ -417,6 +472,16 @@ def order_timeouts_stream_query(spark: SparkSession, data_dir: str) -> DataFrame
     return out.select("order_id", "create_ts", "pay_ts", "timeout_ts", "status", "message")
 
 
+def orders_awaiting_payment_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders waiting when the timeout job stops at the latest creation."""
+    created = ingest_orders(read_raw(spark, data_dir, "order_log")).rows.where(F.col("event_type") == F.lit(CREATE))
+    as_of_us = created.agg(F.coalesce(F.max(F.unix_micros("ts")), F.lit(0))).first()[0]
+    base, (feed,) = rp.prepare(spark, data_dir, ["order_log"], "orders_awaiting_payment")
+    feed.positioned = feed.positioned.where(F.col("ts_s") * 1_000_000 <= as_of_us)
+    rp.replay(spark, [feed], lambda orders: start_order_timeouts(orders, feed.delay_ms, base), sentinel=False)
+    return orders_awaiting_payment(spark, base, as_of_us)
+
+
 def reconcile_payments_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
     base, feeds = rp.prepare(spark, data_dir, ["order_log", "receipt_log"],
                              "reconcile_payments_stream")

@@ -35,6 +35,7 @@ from eventide.operators.progress import block_rows_for, prior_max
 from eventide.session import run_dir
 from eventide.sources.schemas import RAW_SCHEMAS
 from eventide.sources.tables import read_raw, with_stored_position
+from eventide.streaming.late_rows import late_rows_of
 
 # Event time of every sentinel row: 2100-01-01 00:00:00 UTC, in seconds.
 SENTINEL_EPOCH_S = 4_102_444_800
@@ -138,7 +139,7 @@ def finish(run: StreamRun) -> StreamRun:
     """Wait for every query of a run started with ``availableNow``."""
     for q in run.queries:
         run_to_end(q)
-    run.dropped_as_late = sum(rows_dropped_as_late(q) for q in run.queries)
+    run.dropped_as_late = sum(late_rows_of(q) for q in run.queries)
     return run
 
 
@@ -211,12 +212,3 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
     return query
-
-
-def rows_dropped_as_late(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped behind the watermark, over all batches."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []):
-            total += int(op.get("numRowsDroppedByWatermark", 0))
-    return total

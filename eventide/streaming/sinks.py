@@ -16,9 +16,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from eventide.streaming.late_rows import start_counted
 
-def _trigger(writer, trigger: dict | None):
-    return writer.trigger(**(trigger or {"availableNow": True}))
+
+def start_query(df: DataFrame, writer, trigger: dict | None) -> StreamingQuery:
+    """Start a writer of ``df``, by default for what is there now; late rows are counted."""
+    return start_counted(df.sparkSession, writer.trigger(**(trigger or {"availableNow": True})))
 
 
 def start_file_sink(df: DataFrame, path: str, checkpoint: str, name: str | None = None,
@@ -36,7 +39,7 @@ def start_file_sink(df: DataFrame, path: str, checkpoint: str, name: str | None
         writer = writer.queryName(name)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return _trigger(writer, trigger).start()
+    return start_query(df, writer, trigger)
 
 
 def start_batch_writer(df: DataFrame, path: str, checkpoint: str,
@@ -53,7 +56,7 @@ def start_batch_writer(df: DataFrame, path: str, checkpoint: str,
               .foreachBatch(write))
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, trigger).start()
+    return start_query(df, writer, trigger)
 
 
 def console_sink(df: DataFrame, label: str | None = None, mode: str = "append",
@@ -61,4 +64,4 @@ def console_sink(df: DataFrame, label: str | None = None, mode: str = "append",
     writer = df.writeStream.format("console").outputMode(mode).option("truncate", "false")
     if label:
         writer = writer.queryName(label)
-    return _trigger(writer, trigger).start()
+    return start_query(df, writer, trigger)

@@ -12,7 +12,7 @@ from eventide.sources.schemas import RAW_SCHEMAS
 from eventide.sources.tables import read_raw, with_stored_position
 from eventide.streaming import jobs, replay
 from tests.conftest import data_root
-from tests.oracle import spark_rows
+from tests.oracle import assert_same, duck, spark_rows
 
 
 def _same(a, b) -> bool:
@@ -122,6 +122,66 @@ def test_late_row_counts_only_in_open_windows(spark, scratch):
     assert run.dropped_as_late == 1
 
 
+def test_every_late_row_is_counted_however_many_batches(spark, scratch):
+    source, schema = f"{scratch}/source", RAW_SCHEMAS["behavior_log"]
+    t0 = 1_709_856_000
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(kept, 2)  # the query itself remembers two batches only
+    try:
+        for hour in range(8):  # from the fourth batch on, one row of the first hour
+            rows = [(1, 7, 1, "pv", t0 + hour * 7200)] + [(2, 7, 1, "pv", t0)] * (hour > 2)
+            _write_chunk(spark, spark.createDataFrame(rows, schema), source)
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+        run = jobs.start_counts(jobs.page_views_counts(stream, 1000), scratch, "pv")
+        jobs._wait(run)
+    finally:
+        spark.conf.unset(kept)
+    assert run.dropped_as_late == 5
+
+
+def test_waiting_orders_are_read_from_the_stopped_job_which_then_goes_on(spark, scratch):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    found = jobs.orders_awaiting_payment_query(spark, data_dir)
+    assert assert_same(found, duck(data_dir), orders.ORDERS_AWAITING_PAYMENT_SQL) > 0
+
+    t0 = 1_709_856_000
+    rows = [(1, "create", None, t0), (2, "create", None, t0 + 100), (3, "create", None, t0 + 700),
+            (4, "create", None, t0 + 800), (4, "pay", "a", t0 + 800), (3, "create", None, t0 + 900)]
+    source, schema = f"{scratch}/source", RAW_SCHEMAS["order_log"]
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+        jobs._wait(jobs.start_order_timeouts(stream, 300_000, scratch))
+
+    for row in rows:
+        _write_chunk(spark, spark.createDataFrame([row], schema), source)
+    run()
+    waiting = jobs.orders_awaiting_payment(spark, scratch, (t0 + 900) * 1_000_000)
+    assert sorted((r.order_id, r.waited_s) for r in waiting.collect()) == [(2, 800), (3, 0), (3, 200)]
+    for row in [(3, "pay", "b", t0 + 950), tuple(replay.SENTINEL_ROWS["order_log"].values())]:
+        _write_chunk(spark, spark.createDataFrame([row], schema), source)
+    run()
+    result = spark.read.parquet(f"{scratch}/order_timeouts")
+    assert sorted((r.order_id, r.status) for r in result.collect()) == [
+        (1, "timeout"), (2, "timeout"), (3, "paid"), (3, "paid"), (4, "paid")]
+
+
+def test_changelog_keeps_only_open_windows_at_hand(spark, scratch):
+    source, schema = f"{scratch}/source", RAW_SCHEMAS["behavior_log"]
+    t0 = 1_709_856_000
+    rows = [(i, i * i % 11, 1, "pv", t0 + i * 600 + i * 977 % 300) for i in range(120)]
+    for i in range(0, 120, 10):
+        _write_chunk(spark, spark.createDataFrame(rows[i:i + 10], schema), source)
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/data/behavior_log.parquet")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    run = jobs.start_hot_items_changelog(spark, stream, 300_000, scratch)
+    jobs._wait(run)
+    assert _same(jobs.current_top_items(spark, scratch), items.hot_items_sql_query(spark, f"{scratch}/data"))
+    sizes = {r["batch_id"]: r["count"] for r in
+             spark.read.parquet(run.outputs["snapshots"]).groupBy("batch_id").count().collect()}
+    assert max(sizes.values()) < 2.2 * sizes[2]
+
+
 def test_changelog_applies_to_the_batch_ranking(spark):
     data_dir = _small()
     changes = jobs.hot_items_changelog_query(spark, data_dir).toPandas()
