@@ -27,32 +27,56 @@ from eventide.sources import ingest
 from eventide.sources.tables import stream_raw
 from eventide.sources.text_feeds import TEXT_FEEDS
 from eventide.streaming import jobs as streams
+from eventide.streaming.alerts import start_alert_feed
+from eventide.streaming.replay import StreamRun
+from eventide.streaming.sinks import print_outputs
 from eventide.streaming.text_feeds import start_text_feed
 
-# Streaming jobs: the raw feed each reads, and how to start it on a stream.
+def _counts(build, name: str):
+    return lambda raw, delay, out, trigger: streams.start_counts(build(raw, delay), out, name, trigger)
+
+
+def _start_alerts(clicks, orders, receipts, delay, out, trigger):
+    return start_alert_feed(clicks, orders, receipts, (delay, delay, delay), out, trigger)
+
+
+# Streaming jobs: the raw feeds each reads, and how to start it on their streams.
 STREAM_JOBS = {
-    "page_views": ("behavior_log", lambda raw, delay, out, trigger: streams.start_counts(
-        streams.page_views_counts(raw, delay), out, "page_views", trigger)),
-    "unique_visitors": ("behavior_log", lambda raw, delay, out, trigger: streams.start_counts(
-        streams.unique_visitors_counts(raw, delay), out, "unique_visitors", trigger)),
-    "unique_visitors_bitmap": ("behavior_log", lambda raw, delay, out, trigger:
-                               streams.start_counts(
-                                   streams.unique_visitors_bitmap_counts(raw, delay), out,
-                                   "unique_visitors_bitmap", trigger)),
-    "hot_items": ("behavior_log", lambda raw, delay, out, trigger: streams.start_ranking(
+    "page_views": (["behavior_log"], _counts(streams.page_views_counts, "page_views")),
+    "unique_visitors": (["behavior_log"], _counts(streams.unique_visitors_counts, "unique_visitors")),
+    "unique_visitors_bitmap": (["behavior_log"], _counts(streams.unique_visitors_bitmap_counts,
+                                                         "unique_visitors_bitmap")),
+    "hot_items": (["behavior_log"], lambda raw, delay, out, trigger: streams.start_ranking(
         streams.item_counts(raw, delay), out, "hot_items", "item_id", 10, trigger)),
-    "hot_items_changelog": ("behavior_log", lambda raw, delay, out, trigger:
+    "hot_items_changelog": (["behavior_log"], lambda raw, delay, out, trigger:
                             streams.start_hot_items_changelog(raw.sparkSession, raw, delay, out,
                                                               trigger=trigger)),
-    "channel_stats": ("market_events", lambda raw, delay, out, trigger: streams.start_counts(
-        streams.channel_stats_counts(raw, delay), out, "channel_stats", trigger)),
-    "hot_pages": ("access_log", lambda raw, delay, out, trigger: streams.start_hot_pages(
+    "channel_stats": (["market_events"], _counts(streams.channel_stats_counts, "channel_stats")),
+    "hot_pages": (["access_log"], lambda raw, delay, out, trigger: streams.start_hot_pages(
         raw, delay, out, trigger=trigger)),
-    "ad_click_cap": ("ad_click_log", lambda raw, delay, out, trigger: streams.start_click_cap(
-        raw, delay, out, trigger=trigger)),
-    "order_timeouts": ("order_log", lambda raw, delay, out, trigger:
+    "ad_click_cap": (["ad_click_log"], lambda raw, delay, out, trigger, **cap: streams.start_click_cap(
+        raw, delay, out, trigger=trigger, **cap)),
+    "ad_clicks_by_province": (["ad_click_log"], streams.start_capped_province_counts),
+    "order_timeouts": (["order_log"], lambda raw, delay, out, trigger:
                        streams.start_order_timeouts(raw, delay, out, trigger=trigger)),
+    "reconcile_payments": (["order_log", "receipt_log"], lambda orders, receipts, delay, out, trigger:
+                           streams.start_reconciliation(orders, receipts, delay, delay, out, trigger=trigger)),
+    "alerts": (["ad_click_log", "order_log", "receipt_log"], _start_alerts),
 }
+CAPPED_JOBS = ("ad_click_cap", "ad_clicks_by_province")
+
+
+def start_stream(spark, args: argparse.Namespace, trigger: dict) -> StreamRun:
+    """Start the streaming job that the arguments name, and print its results if asked to."""
+    tables, start = STREAM_JOBS[args.job]
+    folders = [args.source] if len(tables) == 1 else [f"{args.source}/{table}" for table in tables]
+    raw = [stream_raw(spark, folder, table, args.text) for folder, table in zip(folders, tables, strict=True)]
+    cap = {"per_ad": False, "reset_offset_hours": None} if args.per_user else {}
+    run = start(*raw, to_millis(args.delay), args.out, trigger, **cap)
+    if args.print:
+        run.queries += print_outputs(spark, run, args.out, trigger)
+    return run
+
 
 JOBS = {
     "ingest_behavior_log": ingest.publish_behavior_log,
@@ -98,11 +122,15 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--out", required=True, help="folder for the written tables")
     stream = sub.add_parser("stream", help="run a streaming job until stopped")
     stream.add_argument("job", choices=sorted(STREAM_JOBS))
-    stream.add_argument("--source", required=True, help="landing folder of raw files")
+    stream.add_argument("--source", required=True,
+                        help="landing folder of raw files; for jobs over several feeds, one folder of each name in it")
     stream.add_argument("--text", action="store_true", help="the files are CSV or log text")
     stream.add_argument("--out", required=True, help="folder for sinks and checkpoints")
     stream.add_argument("--delay", required=True,
                         help="allowed event-time disorder, e.g. '10 minutes'")
+    stream.add_argument("--per-user", action="store_true",
+                        help="cap clicks per user over all ads, without a daily reset")
+    stream.add_argument("--print", action="store_true", help="print results as they come, each under its label")
     load = sub.add_parser("load", help="publish a CSV feed until stopped")
     load.add_argument("table", choices=TEXT_FEEDS)
     load.add_argument("--source", required=True, help="landing folder of CSV files")
@@ -121,9 +149,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "run":
         print(json.dumps(JOBS[args.job](spark, args.data, args.out), default=str))
     elif args.command == "stream":
-        table, start = STREAM_JOBS[args.job]
-        raw = stream_raw(spark, args.source, table, args.text)
-        run = start(raw, to_millis(args.delay), args.out, streams.LIVE_TRIGGER)
+        if args.per_user and args.job not in CAPPED_JOBS:
+            parser.error(f"--per-user is for {' and '.join(CAPPED_JOBS)}")
+        run = start_stream(spark, args, streams.LIVE_TRIGGER)
         print(json.dumps(run.outputs))
         spark.streams.awaitAnyTermination()
     elif args.command == "load":

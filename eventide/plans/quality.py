@@ -23,7 +23,7 @@ def table_quality(name: str, df: DataFrame) -> DataFrame:
     per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
     per_row = per_row.withColumn("__null", any_null)
     return per_row.agg(
-        F.sum("__n").cast("bigint").alias("row_count"),
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.coalesce(F.sum(F.when(F.col("__null"), F.col("__n"))), F.lit(0))
         .cast("bigint").alias("rows_with_null"),

@@ -33,10 +33,3 @@ def write_routed(df: DataFrame, path: str, route_by: str = "status") -> dict[str
 def read_route(spark: SparkSession, path: str, route_by: str, value: str) -> DataFrame:
     """Read one routed side back, e.g. the ``status=timeout`` rows."""
     return spark.read.option("basePath", path).parquet(f"{path}/{route_by}={value}")
-
-
-def print_sink(df: DataFrame, label: str | None = None, n: int = 20) -> None:
-    """Show rows on stdout, optionally under a label (for interactive runs)."""
-    if label:
-        print(label)
-    df.show(n, truncate=False)

@@ -4,8 +4,8 @@ A line is split at every comma, without quoting.  The first fault found is its r
 
 * ``field_count``: not one field per column;
 * ``missing_field``: an empty field in a column that must have a value;
-* ``bad_value``: a number that is none or doesn't fit its column, a time past year 9999, or an
-  unknown order event.
+* ``bad_value``: a number that is none or doesn't fit its column, a time beyond what a timestamp
+  can hold (some 292,000 years), or an unknown order event.
 
 Works on batch and streaming DataFrames alike.
 """
@@ -23,7 +23,7 @@ from eventide.sources.schemas import RAW_SCHEMAS
 TEXT_FEEDS = ("behavior_log", "ad_click_log", "order_log", "receipt_log")
 _MAY_BE_EMPTY = {"ad_click_log": {"province", "city"}, "order_log": {"tx_id"},
                  "receipt_log": {"pay_channel"}}
-_LAST_SECOND = 253_402_300_799  # 9999-12-31 23:59:59 UTC
+_LAST_SECOND = (2 ** 63 - 1) // 1_000_000  # timestamps count microseconds in 64 bits
 
 
 def _any(conditions: list[Column]) -> Column:
@@ -43,7 +43,7 @@ def parse_feed_lines(lines: DataFrame, table: str) -> Ingested:
                if c.name not in _MAY_BE_EMPTY.get(table, ())]
     bad = [~text[c.name].rlike("^-?[0-9]+$") | typed[c.name].isNull() for c in columns
            if not isinstance(c.dataType, T.StringType)]
-    bad.append(F.abs(typed["ts_s"]) > F.lit(_LAST_SECOND))
+    bad.append(~typed["ts_s"].between(-_LAST_SECOND, _LAST_SECOND))
     if table == "order_log":
         bad.append(~text["event_type"].isin(*ORDER_EVENT_TYPES))
     reason = (F.when(F.size("fields") != len(columns), F.lit("field_count"))

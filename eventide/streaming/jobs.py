@@ -114,7 +114,7 @@ def _rank_batch(order_key: str, n: int):
 def start_counts(df: DataFrame, base: str, name: str, trigger: dict | None = None) -> StreamRun:
     path = f"{base}/{name}"
     q = start_file_sink(df, path, f"{base}/_checkpoints/{name}", trigger=trigger)
-    return StreamRun({name: path}, [q])
+    return StreamRun({name: path}, [q], schemas={name: df.schema})
 
 
 def start_ranking(counts: DataFrame, base: str, name: str, order_key: str, n: int,
@@ -166,7 +166,8 @@ def start_click_cap(raw: DataFrame, delay_ms: int, base: str, max_count: int = 1
     with rocksdb_state(raw.sparkSession):
         q = start_file_sink(capped, path, f"{base}/_checkpoints/capped_clicks",
                             partition_by=["status"], trigger=trigger)
-    return StreamRun({"capped_clicks": path, "warnings": f"{path}/status={WARN}"}, [q])
+    return StreamRun({"capped_clicks": path, "warnings": f"{path}/status={WARN}"}, [q],
+                     schemas={"capped_clicks": capped.schema, "warnings": capped.drop("status").schema})
 
 
 def start_province_counts(spark: SparkSession, capped_path: str, delay_ms: int, base: str,
@@ -200,7 +201,8 @@ def start_capped_province_counts(raw: DataFrame, delay_ms: int, base: str, trigg
     cap = start_click_cap(raw, delay_ms, base, trigger=trigger, **cap_options)
     counts = start_province_counts(raw.sparkSession, cap.outputs["capped_clicks"], delay_ms, base,
                                    trigger=trigger)
-    return StreamRun(cap.outputs | counts.outputs, cap.queries + counts.queries)
+    return StreamRun(cap.outputs | counts.outputs, cap.queries + counts.queries,
+                     schemas=cap.schemas | counts.schemas)
 
 
 # ---------------------------------------------------------------- orders and payments
@@ -223,10 +225,11 @@ def start_order_timeouts(raw: DataFrame, delay_ms: int, base: str, within: str =
                          trigger: dict | None = None) -> StreamRun:
     """Paid orders and timeouts, routed by status (``status=timeout`` is the side output)."""
     path = f"{base}/order_timeouts"
-    q = start_file_sink(order_timeout_stream(raw, delay_ms, within), path,
-                        f"{base}/_checkpoints/order_timeouts", partition_by=["status"],
+    found = order_timeout_stream(raw, delay_ms, within)
+    q = start_file_sink(found, path, f"{base}/_checkpoints/order_timeouts", partition_by=["status"],
                         trigger=trigger)
-    return StreamRun({"order_timeouts": path, "timeouts": f"{path}/status=timeout"}, [q])
+    return StreamRun({"order_timeouts": path, "timeouts": f"{path}/status=timeout"}, [q],
+                     schemas={"order_timeouts": found.schema, "timeouts": found.drop("status").schema})
 
 
 def orders_awaiting_payment(spark: SparkSession, base: str, as_of_us: int,
@@ -300,11 +303,10 @@ def start_reconciliation(raw_orders: DataFrame, raw_receipts: DataFrame, pay_del
                          trigger: dict | None = None) -> StreamRun:
     """Matched pairs and each side's leftovers as three folders under one sink."""
     path = f"{base}/reconciliation"
-    q = start_file_sink(reconcile_stream(raw_orders, raw_receipts, pay_delay_ms,
-                                         receipt_delay_ms, tolerance),
-                        path, f"{base}/_checkpoints/reconciliation", partition_by=["status"],
+    found = reconcile_stream(raw_orders, raw_receipts, pay_delay_ms, receipt_delay_ms, tolerance)
+    q = start_file_sink(found, path, f"{base}/_checkpoints/reconciliation", partition_by=["status"],
                         trigger=trigger)
-    return StreamRun({"reconciliation": path}, [q])
+    return StreamRun({"reconciliation": path}, [q], schemas={"reconciliation": found.schema})
 
 
 # ---------------------------------------------------------------- changelog

@@ -30,6 +30,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from eventide.operators.progress import block_rows_for, prior_max
 from eventide.session import run_dir
@@ -67,11 +68,15 @@ EVENT_TIME_MS: dict[str, tuple[str, int]] = {
 
 @dataclass
 class StreamRun:
-    """Where a streaming job wrote, its queries, and rows its operators dropped as late."""
+    """Where a streaming job wrote, its queries, and rows its operators dropped as late.
+
+    ``schemas`` has the columns of those outputs that can be followed while the job runs.
+    """
 
     outputs: dict[str, str]
     queries: list = field(default_factory=list)
     dropped_as_late: int = 0
+    schemas: dict[str, StructType] = field(default_factory=dict)
 
 
 @dataclass

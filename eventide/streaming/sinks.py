@@ -6,17 +6,18 @@
   overwrites ``<path>/batch_id=<id>``: a batch replayed after a failure rewrites
   its own folder instead of adding rows, which makes ``foreachBatch`` output
   exactly-once as well.
-* :func:`console_sink` prints each micro-batch, optionally under a label.
+* :func:`print_sink` prints each micro-batch under a label.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.streaming.late_rows import start_counted
+from eventide.streaming.replay import StreamRun
 
 
 def start_query(df: DataFrame, writer, trigger: dict | None) -> StreamingQuery:
@@ -59,9 +60,22 @@ def start_batch_writer(df: DataFrame, path: str, checkpoint: str,
     return start_query(df, writer, trigger)
 
 
-def console_sink(df: DataFrame, label: str | None = None, mode: str = "append",
-                 trigger: dict | None = None) -> StreamingQuery:
-    writer = df.writeStream.format("console").outputMode(mode).option("truncate", "false")
-    if label:
-        writer = writer.queryName(label)
+def print_sink(df: DataFrame, label: str, checkpoint: str, n: int = 20,
+               trigger: dict | None = None) -> StreamingQuery:
+    """Print the first ``n`` rows of each micro-batch, each line under the label."""
+    def show(batch: DataFrame, _batch_id: int) -> None:
+        for row in batch.limit(n).collect():
+            print(f"{label}> {', '.join(str(value) for value in row)}", flush=True)
+
+    writer = df.writeStream.queryName(label).option("checkpointLocation", checkpoint).foreachBatch(show)
     return start_query(df, writer, trigger)
+
+
+def print_outputs(spark: SparkSession, run: StreamRun, base: str, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Follow what a running job writes: main and side results, each under its own label.
+
+    A restart goes on after the rows it has printed.
+    """
+    return [print_sink(spark.readStream.schema(schema).parquet(run.outputs[name]), name,
+                       f"{base}/_checkpoints/print_{name}", trigger=trigger)
+            for name, schema in run.schemas.items()]

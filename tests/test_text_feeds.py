@@ -12,6 +12,8 @@ from eventide.streaming.text_feeds import start_text_feed
 ORDERS = {
     "1,create,,1709856000": None,
     "1,pay,abc,-5": None,
+    "1,pay,far,300000000000": None,
+    "1,pay,abc,-9223372036854775808": "bad_value",
     "1,pay,abc": "field_count",
     "1,pay,abc,1,": "field_count",
     "": "field_count",
@@ -29,8 +31,8 @@ def test_reasons(spark):
     lines = spark.createDataFrame([(line,) for line in ORDERS], "line string")
     parsed = parse_feed_lines(lines, "order_log")
     assert {r.line: r.reason for r in parsed.rejects.collect()} == {k: v for k, v in ORDERS.items() if v}
-    assert sorted((r.order_id, r.event_type, r.tx_id) for r in parsed.rows.collect()) == \
-        sorted([(1, "create", None), (1, "pay", "abc")], key=str)
+    assert sorted((r.order_id, r.event_type, r.tx_id) for r in parsed.rows.drop("ts").collect()) == \
+        sorted([(1, "create", None), (1, "pay", "abc"), (1, "pay", "far")], key=str)
 
 
 def test_restart_neither_loses_nor_repeats_lines(spark, tmp_path):
