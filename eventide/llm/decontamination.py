@@ -12,8 +12,10 @@ exact shingle containment, so the result is exact.
 Items go to the executors in blocks of at most ``block_bytes`` of text; each block is one
 more search over the documents, whose texts never leave their partitions.
 
-Words are compared in lower case, accented letters included.  A text with fewer words than a shingle is one
-shingle.  Missing or empty texts and items contain nothing and are contained in nothing.
+Words are compared in lower case, accented letters included.  An item with fewer words than a
+shingle is one shingle of its own length, and is looked up among the document's sequences of that
+length.  Such items are found everywhere, but only a document that consists of one is dropped for
+it: a few words say little about where a text comes from.  Missing or empty texts and items contain nothing and are contained in nothing.
 Repeated rows are each searched; items with the same id and text count once.
 """
 
@@ -66,13 +68,13 @@ def _shingle_hashes(words: list[bytes], size: int, known: _WordHashes) -> np.nda
 
 
 class _Items:
-    """A block of benchmark items with their sketches, sorted for lookup."""
+    """A block of benchmark items with their sketches, sorted for lookup, by length of their shingles."""
 
-    def __init__(self, items: list[tuple[object, bytes]], size: int, threshold: float) -> None:
-        self.size, self.threshold = size, threshold
+    def __init__(self, items: list[tuple[object, bytes]], size: int, threshold: float, short_inside: bool) -> None:
+        self.size, self.threshold, self.short_inside = size, threshold, short_inside
         self.ids = [item_id for item_id, _ in items]
         self.shingles: list[set[bytes]] = []
-        owners = defaultdict(list)
+        owners = defaultdict(lambda: defaultdict(list))
         known = _WordHashes()
         for row, (_, text) in enumerate(items):
             words = _folded_words(text)
@@ -80,25 +82,26 @@ class _Items:
             hashes = np.unique(_shingle_hashes(words, size, known))
             missing = int((1 - threshold) * len(hashes) + 1e-9)
             for value in hashes[:missing + 1].tolist():
-                owners[value].append(row)
-        self.hashes = np.array(sorted(owners), np.uint64)
-        self.owners = [owners[value] for value in self.hashes.tolist()]
+                owners[min(size, len(words))][value].append(row)
+        self.sketches = {length: (np.array(sorted(rows), np.uint64), [rows[value] for value in sorted(rows)])
+                         for length, rows in owners.items()}
 
     def inside(self, text: bytes, known: _WordHashes) -> list[tuple[object, float]]:
         """The items that a document contains, with the share of their shingles in it."""
         words = _folded_words(text)
-        if not words or not len(self.hashes):
-            return []
-        hashes = _shingle_hashes(words, self.size, known)
-        place = np.searchsorted(self.hashes, hashes)
-        place[place == len(self.hashes)] = 0
-        hits = np.unique(place[self.hashes[place] == hashes])
-        rows = sorted({row for i in hits.tolist() for row in self.owners[i]})
-        if not rows:
-            return []
-        there = set(_shingles(words, self.size))
-        shares = [(row, len(self.shingles[row] & there) / len(self.shingles[row])) for row in rows]
-        return [(self.ids[row], share) for row, share in shares if share >= self.threshold - 1e-12]
+        found = []
+        for length, (sketched, owners) in self.sketches.items():
+            if length > len(words) or length < self.size and not self.short_inside and length < len(words):
+                continue
+            hashes = _shingle_hashes(words, length, known)
+            place = np.searchsorted(sketched, hashes)
+            place[place == len(sketched)] = 0
+            hits = np.unique(place[sketched[place] == hashes])
+            rows = sorted({row for i in hits.tolist() for row in owners[i]})
+            there = set(_shingles(words, length)) if rows else set()
+            shares = [(row, len(self.shingles[row] & there) / len(self.shingles[row])) for row in rows]
+            found += [(self.ids[row], share) for row, share in shares if share >= self.threshold - 1e-12]
+        return found
 
 
 def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[object, bytes]]]:
@@ -125,21 +128,22 @@ def _search(shared: Broadcast, kind: str) -> Callable[[Column], Column]:
     return F.pandas_udf(inside, f"array<struct<item_id:{kind},containment:double>>")
 
 
-def _searches(items: DataFrame, shingle_words: int, threshold: float, block_bytes: int) -> Iterator:
+def _searches(items: DataFrame, shingle_words: int, threshold: float, block_bytes: int,
+              short_inside: bool) -> Iterator:
     """A search for each block of items."""
     kind = items.schema["item_id"].dataType.simpleString()
     texts = items.select("item_id", utf8("text").alias("text")).where("length(text) > 0").distinct()
     for block in _blocks(texts, block_bytes):
-        prepared = _Items(block, shingle_words, threshold)
+        prepared = _Items(block, shingle_words, threshold, short_inside)
         yield _search(items.sparkSession.sparkContext.broadcast(prepared), kind)
 
 
 def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, threshold: float = 0.8,
                     block_bytes: int = 4 << 20) -> DataFrame:
     """``(doc_id, item_id, containment)`` for every item that a document contains."""
-    found = docs.select("doc_id").join(items.select("item_id"), F.lit(False)).withColumn(
-        "containment", F.lit(None).cast("double"))
-    for inside in _searches(items, shingle_words, threshold, block_bytes):
+    kinds = [f"{name} {df.schema[name].dataType.simpleString()}" for df, name in ((docs, "doc_id"), (items, "item_id"))]
+    found = docs.sparkSession.createDataFrame([], f"{', '.join(kinds)}, containment double")
+    for inside in _searches(items, shingle_words, threshold, block_bytes, short_inside=True):
         found = found.unionByName(docs.select("doc_id", F.inline(inside(utf8("text")))))
     return found
 
@@ -147,7 +151,7 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, t
 def drop_contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, threshold: float = 0.8,
                       block_bytes: int = 4 << 20) -> DataFrame:
     """The documents that contain none of the items."""
-    for inside in _searches(items, shingle_words, threshold, block_bytes):
+    for inside in _searches(items, shingle_words, threshold, block_bytes, short_inside=False):
         docs = docs.where(F.size(inside(utf8("text"))) == 0)
     return docs
 

@@ -145,14 +145,21 @@ class Gru:
         self.arrays[name][rows] -= _RATE * gradient / np.sqrt(squares[rows])
 
     def train(self, symbols: np.ndarray, lanes: int = 512, window: int = 16) -> None:
-        """One pass over texts that stand one after another, cut into parallel lanes."""
-        steps = len(symbols) // lanes
-        if not steps:
-            lanes, steps = 1, len(symbols)
-        stream = symbols[:lanes * steps].reshape(lanes, steps).T
-        before = np.vstack([np.full((1, lanes), END), stream[:-1]])
-        h = np.zeros((self.hidden, lanes), np.float32)
-        for t in range(0, steps, window):
+        """One pass over texts that stand one after another, cut into parallel lanes.
+
+        Lanes are at least a window long.  What is left over is trained the same way, in fewer lanes.
+        """
+        while len(symbols):
+            lanes = max(1, min(lanes, len(symbols) // window))
+            steps = len(symbols) // lanes
+            self._train_lanes(symbols[:lanes * steps].reshape(lanes, steps).T, window)
+            symbols = symbols[lanes * steps:]
+
+    def _train_lanes(self, stream: np.ndarray, window: int) -> None:
+        """Train on one lane in each column."""
+        before = np.vstack([np.full((1, stream.shape[1]), END), stream[:-1]])
+        h = np.zeros((self.hidden, stream.shape[1]), np.float32)
+        for t in range(0, len(stream), window):
             h = self._train_window(before[t:t + window], stream[t:t + window], h)
 
     def _train_window(self, before: np.ndarray, targets: np.ndarray, h: np.ndarray) -> np.ndarray:

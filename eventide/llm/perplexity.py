@@ -43,7 +43,8 @@ _COMMON = _CLASSES * _CLASSES - _GROUPS - 1
 _HIDDEN = 16
 _ROUNDS = 3
 _HELD_WORDS = 250_000  # most distinct words a task remembers
-_CHUNK = 8 << 20  # bytes of text handled together
+_CHUNK = 4 << 20  # bytes of text handled together
+_BUCKET_WORDS = 2_000_000  # training words whose rare ones are counted together
 _BLOCKS = 32  # parts of a model that are averaged on their own
 _STOP = np.array([END])
 _TOTALS = -1  # stands for a chunk where distinct words are summed
@@ -239,13 +240,13 @@ def score_documents(docs: DataFrame) -> DataFrame:
     training = texts.where("training")
     common, frequency = common_words(training)
     model, counts = train(training, common, frequency)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 1 + int(counts.sum()) // _BUCKET_WORDS
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = (f"doc_id {kind}, training boolean, chunk long, row long, n_tokens long, n_known long, base double, "
               "model double, groups array<int>, bucket long, rows binary, sizes binary, flags binary, codes binary")
     columns = [column.split()[0] for column in schema.split(", ")]
     packed = saved(texts.mapInPandas(_score_chunks(common, model, counts, buckets, columns), schema), "scores")
-    rare = packed.where("bucket is not null").groupBy("bucket").applyInPandas(
+    rare = packed.where("bucket is not null").repartition(buckets, "bucket").groupBy("bucket").applyInPandas(
         _count_rare, "chunk long, rows binary, logs binary, known binary")
     sums = saved(rare.groupBy("chunk").applyInPandas(
         _sum_rows, "chunk long, row long, rare_logs double, rare_known long"), "rare-words")

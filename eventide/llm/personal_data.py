@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.spans import Pattern, cut, listed, markable, matches, offsets
-from eventide.llm.text import read_table, saved
+from eventide.llm.text import carried, delivered, read_table, saved
 
 KINDS = ["email", "ip", "card", "phone"]
 
@@ -173,14 +173,19 @@ def _in_order(spans: Column) -> Column:
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` without text, with arrays ``basic`` and ``found``: the basic and all reported spans."""
-    proposed = saved(candidates(docs), "personal-data")
+    """``docs`` without text, with arrays ``basic`` and ``found``: the basic and all reported spans.
+
+    All other columns stay as they are; where one has the name of a result, the result gets a "_".
+    """
+    others = docs.drop("text").columns
+    proposed = saved(candidates(carried(docs, "text")), "personal-data")
     span = F.col("span")
     rows = (proposed.select(F.explode("spans").alias("span"))
             .groupBy(_votes(span).alias("votes"), _features(span).alias("features")).count().collect())
     accepted = _accepted(fit_classifier(rows))
-    return (proposed.withColumn("basic", _in_order(F.filter("spans", _is_basic)))
-            .withColumn("found", _in_order(F.filter("spans", lambda s: _is_basic(s) | accepted(s)))).drop("spans"))
+    found = (proposed.withColumn("basic", _in_order(F.filter("spans", _is_basic)))
+             .withColumn("found", _in_order(F.filter("spans", lambda s: _is_basic(s) | accepted(s)))))
+    return delivered(found, others, "basic", "found")
 
 
 def personal_data_query(spark: SparkSession, data_dir: str) -> DataFrame:

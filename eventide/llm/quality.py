@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.text import read_table, saved, utf8
+from eventide.llm.text import carried, delivered, read_table, saved, utf8
 
 _SYMBOLS = b"#*$%&|<>"
 _FOLLOWING = bytes(range(0x80, 0xC0))  # all bytes of a UTF-8 character but its first
@@ -192,7 +192,8 @@ def judge(counted: DataFrame, model: DataFrame, limit: float = _LIMIT) -> DataFr
 def drop_low_quality(docs: DataFrame, limit: float = _LIMIT) -> DataFrame:
     """The documents that pass; their texts are read twice and never shuffled."""
     counts = saved(count_texts(docs.select(*_GROUP, "text")).select(*_GROUP, "text_hash", "counts"), "quality-counts")
-    return judge(count_texts(docs), fit_model(counts), limit).where("kept").select(docs.columns)
+    judged = judge(count_texts(carried(docs, *_GROUP, "text")), fit_model(counts), limit)
+    return delivered(judged.where("kept"), docs.columns)
 
 
 def document_quality_query(spark: SparkSession, data_dir: str) -> DataFrame:

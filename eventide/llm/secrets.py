@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.spans import SPAN, Pattern, cut, listed, markable, matches, offsets
-from eventide.llm.text import read_table, saved
+from eventide.llm.spans import Pattern, cut, listed, markable, matches, offsets
+from eventide.llm.text import carried, delivered, read_table, saved
 
 RULES_VERSION = 1
 
@@ -35,7 +35,8 @@ RULES = [
 ]
 _BASE = ["assign", "access", "hex"]
 _KINDS = [rule.kind for rule in RULES]
-_LEDGER = f"blob string, rules_version int, found array<{SPAN}>"
+_PLACE = "struct<kind:string,start:long,end:long>"
+_LEDGER = f"blob string, rules_version int, found array<{_PLACE}>"
 
 
 def _long_enough(span: Column) -> Column:
@@ -44,7 +45,10 @@ def _long_enough(span: Column) -> Column:
 
 
 def scan(texts: DataFrame) -> DataFrame:
-    """``texts`` with their secrets as array column ``found``, by start, then by rule."""
+    """``texts`` with the places of their secrets as array column ``found``, by start, then by rule.
+
+    Matched text is not kept, so no table of findings discloses a secret.
+    """
     scanned = texts.withColumn("text", markable("text"))
     for rule in RULES:
         scanned = scanned.withColumn(rule.kind, cut(F.col("text"), rule))
@@ -54,7 +58,7 @@ def scan(texts: DataFrame) -> DataFrame:
     every = F.filter(F.concat(*(matches(F.col(kind), F.col(f"{kind}_at"), kind) for kind in _KINDS)), _long_enough)
     place = lambda span: F.array_position(F.array(*map(F.lit, _KINDS)), span["kind"])
     in_order = F.transform(F.array_sort(F.transform(every, lambda s: F.struct(
-        s["start"].alias("start"), place(s).alias("place"), s.alias("span")))), lambda s: s["span"])
+        s["start"].alias("start"), place(s).alias("place"), s["kind"].alias("kind"), s["end"].alias("end")))), lambda s: F.struct(s["kind"], s["start"], s["end"]))
     return scanned.withColumn("found", in_order).drop(*_KINDS, *(f"{kind}_at" for kind in _KINDS))
 
 
@@ -62,17 +66,18 @@ def scan_history(versions: DataFrame, ledger: DataFrame | None = None) -> tuple[
     """Findings of every version, and the ledger entries this run adds.
 
     ``versions`` has a column ``text`` and any others, such as path and commit; these come back
-    with ``blob`` and ``found``.  ``ledger`` has the entries of earlier runs.
+    as they are, with ``blob`` and ``found`` (with a "_" where a column has that name).  ``ledger`` has the entries of earlier runs.
     """
-    hashed = versions.withColumn("blob", F.sha2(F.coalesce("text", F.lit("")), 256))
+    hashed = carried(versions, "text").withColumn("blob", F.sha2(F.coalesce("text", F.lit("")), 256))
+    others = versions.drop("text").columns
     ledger = versions.sparkSession.createDataFrame([], _LEDGER) if ledger is None else ledger
     known = ledger.where(F.col("rules_version") == RULES_VERSION)
     unseen = hashed.select("blob", "text").join(known.select("blob"), "blob", "left_anti").dropDuplicates(["blob"])
     new = saved(scan(unseen).select("blob", F.lit(RULES_VERSION).alias("rules_version"), "found"), "secret-ledger")
     found = known.unionByName(new).where(F.size("found") > 0).select("blob", "found")
-    nothing = F.array().cast(f"array<{SPAN}>")
-    return (hashed.drop("text").join(found, "blob", "left")
-            .withColumn("found", F.coalesce("found", nothing)), new)
+    nothing = F.array().cast(f"array<{_PLACE}>")
+    judged = hashed.drop("text").join(found, "blob", "left")
+    return delivered(judged.withColumn("found", F.coalesce("found", nothing)), others, "blob", "found"), new
 
 
 def secrets_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,24 @@ def word_count(column: str | Column) -> Column:
     return F.coalesce(F.regexp_count(column, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
+def carried(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns ``used``, and all others in one named ``doc``, where working names can't meet theirs."""
+    others = [F.col(f"`{column}`") for column in docs.columns if column not in used]
+    return docs.select(F.struct(F.lit(0).alias("_carried"), *others).alias("doc"), *used)
+
+
+def delivered(df: DataFrame, columns: list[str], *results: str) -> DataFrame:
+    """The caller's columns as they were, then results, with "_" added to names that are taken."""
+    inside = df.schema["doc"].dataType.names
+    named, taken = [], {column.lower() for column in columns}
+    for result in results:
+        name = result
+        while name.lower() in taken:
+            name += "_"
+        named.append(F.col(result).alias(name))
+    return df.select(*(F.col("doc")[column].alias(column) if column in inside else column for column in columns), *named)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the cluster's shared folder and read it back.
 

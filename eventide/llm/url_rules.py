@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.text import read_table
+from eventide.llm.text import carried, delivered, read_table
 
 # Host, start of the path, verdict.
 HOST_RULES = [
@@ -41,6 +41,15 @@ PATTERN_RULES = [
     (r"(^|[.-])spam-farm[.-]", ["spam", "farm"]),
 ]
 
+# Words that are blocked wherever they stand whole in a host or path.
+BLOCKED_WORDS = """
+ads adserver adservice adserving advert adverts banners popads popunder
+casino casinos onlinecasino casinoonline poker onlinepoker blackjack roulette jackpot gambling betting sportsbet
+porn porno xxx sexcam camgirls escorts hentai
+viagra cialis levitra tramadol payday paydayloans warez keygen torrents
+""".split()
+PATTERN_RULES += [(rf"(^|[./_-]){word}([./_-]|$)", [word]) for word in BLOCKED_WORDS]
+
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -74,7 +83,10 @@ def _filed(rules: DataFrame, tokens: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """``pages`` with host, path, the host rule that decides (or null) and the verdict."""
+    """``pages`` with host, path, the host rule that decides (or null) and the verdict.
+
+    All columns of ``pages`` stay; where one has the name of a result, the result gets a "_".
+    """
     urls = (pages.select(F.col("url").alias("judged_url")).where("url is not null").distinct()
             .withColumn("host", _ascii_lower(F.regexp_extract("judged_url", _ADDRESS, 1)))
             .withColumn("path", F.regexp_extract("judged_url", _ADDRESS, 2)))
@@ -82,7 +94,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     fits_host = ((F.col("host") == F.col("rule_host"))
                  | F.col("host").endswith(F.concat(F.lit("."), "rule_host"))) & F.col("path").startswith(
                      F.col("rule_path"))
-    fits_pattern = F.expr("rlike(concat(host, path), pattern)")
+    fits_pattern = F.rlike(_ascii_lower(F.concat("host", "path")), F.col("pattern"))
     name = F.concat("rule_host", "rule_path")
     found = (tokens.join(_filed(rules, tokens.select("token")), "token")
              .where(F.when(F.col("pattern").isNull(), fits_host).otherwise(fits_pattern))
@@ -90,13 +102,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
                  F.max_by(F.struct(name.alias("rule"), "rule_verdict"), F.struct(F.length(name), name)).alias("best"),
                  F.count("pattern").alias("patterns")))
     address = F.coalesce("url", F.lit(""))
-    return (pages.join(found, pages["url"] == found["judged_url"], "left")
-            .withColumn("host", _ascii_lower(F.regexp_extract(address, _ADDRESS, 1)))
-            .withColumn("path", F.regexp_extract(address, _ADDRESS, 2))
-            .withColumn("rule", F.col("best.rule"))
-            .withColumn("verdict", F.coalesce("best.rule_verdict", F.when(F.col("patterns") > 0, "block"),
-                                              F.lit("allow")))
-            .drop("judged_url", "best", "patterns"))
+    judged = (carried(pages, "url").join(found, F.col("url") == F.col("judged_url"), "left")
+              .withColumn("host", _ascii_lower(F.regexp_extract(address, _ADDRESS, 1)))
+              .withColumn("path", F.regexp_extract(address, _ADDRESS, 2))
+              .withColumn("rule", F.col("best.rule"))
+              .withColumn("verdict", F.coalesce("best.rule_verdict", F.when(F.col("patterns") > 0, "block"),
+                                                F.lit("allow"))))
+    return delivered(judged, pages.columns, "host", "path", "rule", "verdict")
 
 
 def judge_pages_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import xxhash
 from eventide.llm import decontamination, mixing, near_duplicates, perplexity, quality, sharding, toxicity
 from eventide.llm.bktree import Forest
 from eventide.llm.components import connected_components
+from eventide.llm.gru import Gru
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, size string, shard string"
 
@@ -208,3 +209,45 @@ def test_scores_of_whole_documents(docs, texts):
     assert all(r["score"] < 0 for r in found)
 
 
+def test_short_items_are_found_inside_long_documents(spark):
+    docs = spark.createDataFrame([(1, "a b C d e f g h"), (2, "c d e"), (3, "d e c"), (4, None), (5, "x h")],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(10, "c d e"), (11, "h"), (12, "b c d e f g"), (13, "")], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.contained_items(docs, items).collect()}
+    assert found == {(1, 10), (1, 11), (1, 12), (2, 10), (5, 11)}
+    assert {r["doc_id"] for r in decontamination.drop_contaminated(docs, items).collect()} == {3, 4, 5}
+
+
+@pytest.mark.parametrize("count", [1, 15, 511, 512, 1000, 1023, 5000, 20_001])
+def test_every_symbol_trains(monkeypatch, count):
+    trained = []
+    step = Gru._train_window
+    monkeypatch.setattr(Gru, "_train_window", lambda self, before, targets, h: trained.append(targets.ravel()) or step(
+        self, before, targets, h))
+    symbols = np.arange(count) % 16
+    Gru.start(np.ones(16), 4, 3).train(symbols)
+    assert np.array_equal(np.bincount(np.concatenate(trained)), np.bincount(symbols))
+
+
+def test_likelihood_equals_a_step_by_step_computation():
+    rng = np.random.default_rng(4)
+    model = Gru.start(rng.random(16) + 0.1, 4, 3)
+    model.train(rng.integers(0, 16, 3000))
+    a = {name: value.astype(float) for name, value in model.arrays.items()}
+    sigmoid, softmax = lambda x: 1 / (1 + np.exp(-x)), lambda x: np.exp(x) / np.exp(x).sum()
+    texts = [np.append(rng.integers(1, 16, n), 0) for n in (0, 1, 7, 200)]
+    expected = []
+    for text in texts:
+        h, before, total = np.zeros(3), 0, 0.0
+        for symbol in text:
+            x, s = a["input"][before], a["state"] @ h
+            reset, keep = sigmoid(x[:3] + s[:3]), sigmoid(x[3:6] + s[3:6])
+            new = np.tanh(x[6:] + reset * s[6:])
+            h = keep * h + (1 - keep) * new
+            outer = softmax(a["outer"] @ h + a["outer_bias"])
+            share = np.concatenate([outer[c] * softmax(a["inner"][c] @ h + a["inner_bias"][c]) for c in range(4)])
+            assert abs(share.sum() - 1) < 1e-9
+            total, before = total + np.log(share[symbol]), symbol
+        expected.append(total)
+    found = model.log_likelihood(np.concatenate(texts), np.array([len(text) for text in texts]))
+    assert np.allclose(found, expected, rtol=1e-4)
