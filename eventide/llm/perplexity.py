@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import chain, compress
 
@@ -44,6 +44,7 @@ _HIDDEN = 16
 _ROUNDS = 3
 _HELD_WORDS = 250_000  # most distinct words a task remembers
 _CHUNK = 4 << 20  # bytes of text handled together
+_LONG_TEXT = 20_000  # bytes
 _BUCKET_WORDS = 2_000_000  # training words whose rare ones are counted together
 _BLOCKS = 32  # parts of a model that are averaged on their own
 _STOP = np.array([END])
@@ -52,22 +53,27 @@ _FAN_IN = 256  # models averaged in one step
 
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The rows with their words instead of texts, regrouped to about ``_CHUNK`` bytes of text."""
+    """The rows with their words instead of texts, regrouped to about ``_CHUNK`` bytes of text.
+
+    Long texts go together: the texts of a chunk are scored side by side, which takes as many steps
+    as the longest has words.
+    """
     def with_words(rows: list[pd.DataFrame]) -> pd.DataFrame:
         part = pd.concat(rows, ignore_index=True)
         return part.drop(columns="text").assign(words=[lower_words(text) for text in part["text"]])
 
-    held, size = [], 0
+    held, size = defaultdict(list), Counter()
     for batch in batches:
         lengths = batch["text"].map(len)
-        for _, rows in batch.groupby((size + lengths.cumsum()) // _CHUNK):
-            held.append(rows)
-            size += int(lengths[rows.index].sum())
-            if size >= _CHUNK:
-                yield with_words(held)
-                held, size = [], 0
-    if held:
-        yield with_words(held)
+        for long, rows in batch.groupby(lengths >= _LONG_TEXT):
+            for _, part in rows.groupby((size[long] + lengths[rows.index].cumsum()) // _CHUNK):
+                held[long].append(part)
+                size[long] += int(lengths[part.index].sum())
+                if size[long] >= _CHUNK:
+                    yield with_words(held.pop(long))
+                    del size[long]
+    for rows in held.values():
+        yield with_words(rows)
 
 
 class Symbols(dict):
