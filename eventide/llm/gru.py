@@ -113,28 +113,32 @@ class Gru:
         result[order] = log_p
         return result
 
-    def log_likelihood(self, symbols: np.ndarray, lengths: np.ndarray, window: int = 64) -> np.ndarray:
+    def log_likelihood(self, symbols: np.ndarray, lengths: np.ndarray, together: int = 65_536) -> np.ndarray:
         """Natural log-probability of each whole text.
 
         ``symbols`` has the texts one after another, each ending with ``END``.  Texts advance
         together, longest first, so those still running are always the first rows of the state.
+        Outputs are worked out for at least ``together`` symbols at a time.
         """
         order = np.argsort(-lengths, kind="stable")
         start, length = (np.cumsum(lengths) - lengths)[order], lengths[order]
+        steps = int(length[0]) if len(length) else 0
+        running = np.searchsorted(-length, -np.arange(steps), "left").tolist()
         total = np.zeros(len(lengths))
         h = np.zeros((self.hidden, len(lengths)), np.float32)
         before = np.full(len(lengths), END)
-        for t0 in range(0, int(length[0]) if len(length) else 0, window):
-            states, targets, texts = [], [], []
-            for t in range(t0, min(t0 + window, int(length[0]))):
-                running = int(np.searchsorted(-length, -t, "left"))
-                h = self._step(before[:running], h[:, :running])[0]
-                before = symbols[start[:running] + t]
-                states.append(h)
-                targets.append(before)
-                texts.append(np.arange(running))
-            log_p = self._log_probability(np.concatenate(states, axis=1), np.concatenate(targets))
-            total += np.bincount(np.concatenate(texts), log_p, minlength=len(total))
+        states, targets, held = [], [], 0
+        for t, count in enumerate(running):
+            h = self._step(before[:count], h[:, :count])[0]
+            before = symbols[start[:count] + t]
+            states.append(h)
+            targets.append(before)
+            held += count
+            if held >= together or t == steps - 1:
+                texts = np.concatenate([np.arange(len(row)) for row in targets])
+                log_p = self._log_probability(np.concatenate(states, axis=1), np.concatenate(targets))
+                total += np.bincount(texts, log_p, minlength=len(total))
+                states, targets, held = [], [], 0
         result = np.empty(len(total))
         result[order] = total
         return result

@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.gru import END, Gru
-from eventide.llm.text import lower_words, read_table, saved, utf8
+from eventide.llm.text import WordNumbers, lower_words, read_table, saved, utf8
 
 _CLASSES = 32  # of 32 symbols each
 _GROUPS = 32
@@ -173,20 +173,30 @@ def _score_chunks(common: list[bytes], model: Gru, counts: np.ndarray, buckets:
         symbols = Symbols(common)
         for number, texts in enumerate(_chunks(batches)):
             chunk = (TaskContext.get().partitionId() << 24) + number
-            found = [np.append(symbols.of(words), END) for words in texts["words"]]
-            lengths, stream = np.array([len(s) for s in found]), np.concatenate(found)
-            row = np.repeat(np.arange(len(found)), lengths)
+            distinct = WordNumbers()  # each word of the chunk is looked at once
+            lengths = texts["words"].map(len).to_numpy() + 1
+            number = np.fromiter(map(distinct.__getitem__, chain.from_iterable(texts["words"])), np.int64,
+                                 int(lengths.sum()) - len(texts))
+            words = list(distinct)
+            symbol = symbols.of(words)
+            inside = np.ones(int(lengths.sum()), bool)
+            inside[np.cumsum(lengths) - 1] = False
+            stream = np.full(len(inside), END)
+            stream[inside] = symbol[number]
+            row = np.repeat(np.arange(len(texts)), lengths)
             rare = stream > _COMMON
             group = stream[rare] - 1 - _COMMON
-            per_group = np.bincount(row[rare] * _GROUPS + group, minlength=len(found) * _GROUPS)
+            per_group = np.bincount(row[rare] * _GROUPS + group, minlength=len(texts) * _GROUPS)
             yield texts.drop(columns="words").assign(
-                chunk=chunk, row=np.arange(len(found)), n_tokens=lengths,
-                n_known=np.bincount(row, common_known[stream], len(found)).astype(np.int64),
-                base=np.bincount(row, log_counts[stream], len(found)),
+                chunk=chunk, row=np.arange(len(texts)), n_tokens=lengths,
+                n_known=np.bincount(row, common_known[stream], len(texts)).astype(np.int64),
+                base=np.bincount(row, log_counts[stream], len(texts)),
                 model=model.log_likelihood(stream, lengths) / math.log(10),
                 groups=list(per_group.reshape(-1, _GROUPS))).reindex(columns=columns)
-            every = chain.from_iterable(chain(words, [b""]) for words in texts["words"])
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, compress(every, rare)), np.uint64, int(rare.sum()))
+            digests = np.zeros(len(words), np.uint64)
+            uncommon = symbol > _COMMON
+            digests[uncommon] = list(map(xxhash.xxh64_intdigest, compress(words, uncommon)))
+            hashes = digests[number[symbol[number] > _COMMON]]
             yield _blobs(chunk, hashes // _GROUPS * _GROUPS + group.astype(np.uint64), row[rare],
                          texts["training"].to_numpy(bool), buckets).assign(groups=None).reindex(columns=columns)
 

@@ -23,19 +23,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.text import utf8
+from eventide.llm.text import WordNumbers, utf8
 
 _REPEATS = 3  # with fewer, a run could be too short to hold two factors as long as its period
 
 
-class _Numbers(dict):
-    """Numbers for words in order of appearance."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        return number
-
-
 def _joined(first: np.ndarray, step: np.ndarray, size: int) -> np.ndarray:
     """Runs (start, length, period) of factors that recur after ``step`` words."""
     order = np.argsort(first)
@@ -79,7 +71,7 @@ def _repeated(runs: np.ndarray, count: int) -> np.ndarray:
 
 def _collapse(text: bytes, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, bytes]:
     words = text.split()
-    runs = find_runs(np.fromiter(map(_Numbers().__getitem__, words), np.int64, len(words)), least_words)
+    runs = find_runs(np.fromiter(map(WordNumbers().__getitem__, words), np.int64, len(words)), least_words)
     if len(runs):
         words = [words[i] for i in np.flatnonzero(~_repeated(runs, len(words)))]
     return *runs.T, b" ".join(words)

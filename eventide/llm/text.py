@@ -24,6 +24,14 @@ def lower_words(text: bytes | None) -> list[bytes]:
     return text.lower().split() if text else []
 
 
+class WordNumbers(dict):
+    """Numbers for words in order of appearance."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 def utf8(column: str | Column) -> Column:
     """A text column as bytes, a missing text as no bytes."""
     column = F.col(column) if isinstance(column, str) else column
