@@ -41,26 +41,31 @@ def distinct_receipts(receipts: DataFrame) -> DataFrame:
     return receipts.select("tx_id", "pay_channel", "ts").distinct()
 
 
-def reconcile(pays: DataFrame, receipts: DataFrame,
-              tolerance: str | int | None = DEFAULT_TOLERANCE) -> DataFrame:
-    """Matched pairs and each side's leftovers, with a ``status`` column.
-
-    ``pays`` has ``order_id, tx_id, ts``; ``receipts`` has ``tx_id, pay_channel,
-    ts``; both should already be free of exact repeats.
-    """
+def _joined(pays: DataFrame, receipts: DataFrame, tolerance: str | int | None, how: str) -> DataFrame:
+    """Pays beside the receipts they match; ``paid`` and ``received`` tell which side a row has."""
     p = pays.select(F.col("tx_id").alias("p_tx"), "order_id", F.col("ts").alias("pay_ts"),
-                    _spread_missing("order_id").alias("p_spread"))
+                    _spread_missing("order_id").alias("p_spread"), F.lit(True).alias("paid"))
     r = receipts.select(F.col("tx_id").alias("r_tx"), "pay_channel", F.col("ts").alias("receipt_ts"),
                         _spread_missing("pay_channel").alias("r_spread"), F.lit(True).alias("received"))
     same = (F.col("p_tx") == F.col("r_tx")) & (F.col("p_spread") == F.col("r_spread"))
     if tolerance is not None:
         apart = F.abs(F.unix_micros("pay_ts") - F.unix_micros("receipt_ts"))
         same &= apart <= F.lit(to_millis(tolerance) * 1000)
-    joined = p.withColumn("paid", F.lit(True)).join(r, same, "full_outer")
+    return p.join(r, same, how)
+
+
+def reconcile(pays: DataFrame, receipts: DataFrame,
+              tolerance: str | int | None = DEFAULT_TOLERANCE) -> DataFrame:
+    """Matched pairs and each side's leftovers, with a ``status`` column.
+
+    ``pays`` has ``order_id, tx_id, ts``; ``receipts`` has ``tx_id, pay_channel,
+    ts``; both should already be free of exact repeats.
+    """
     status = (F.when(F.col("received").isNull(), F.lit(UNMATCHED_PAY))
               .when(F.col("paid").isNull(), F.lit(UNMATCHED_RECEIPT)).otherwise(F.lit(MATCHED)))
-    return joined.select(F.coalesce("p_tx", "r_tx").alias("tx_id"), "order_id", "pay_ts", "pay_channel",
-                         "receipt_ts", status.alias("status"))
+    return _joined(pays, receipts, tolerance, "full_outer").select(
+        F.coalesce("p_tx", "r_tx").alias("tx_id"), "order_id", "pay_ts", "pay_channel",
+        "receipt_ts", status.alias("status"))
 
 
 def _spread_missing(by: str) -> Column:
@@ -71,14 +76,12 @@ def _spread_missing(by: str) -> Column:
 def reconciliation_by_channel(pays: DataFrame, receipts: DataFrame,
                               tolerance: str | int | None = DEFAULT_TOLERANCE) -> DataFrame:
     """``day, pay_channel, receipts, matched, unmatched`` per receipt day and channel."""
-    matched = match_left(receipts, pays, "tx_id", "ts", tolerance, "left_semi")
-    unmatched = match_left(receipts, pays, "tx_id", "ts", tolerance, "left_anti")
-    flagged = (matched.withColumn("__m", F.lit(1))
-               .unionByName(unmatched.withColumn("__m", F.lit(0))))
-    return (flagged.groupBy(utc_day("ts").alias("day"), "pay_channel")
+    judged = _joined(pays, receipts, tolerance, "right_outer").groupBy(
+        "r_tx", "r_spread", "pay_channel", "receipt_ts").agg(F.count("paid").alias("pays"))
+    return (judged.groupBy(utc_day("receipt_ts").alias("day"), "pay_channel")
             .agg(F.count(F.lit(1)).alias("receipts"),
-                 F.sum("__m").cast("bigint").alias("matched"),
-                 F.count_if(F.col("__m") == 0).alias("unmatched")))
+                 F.count_if(F.col("pays") > 0).alias("matched"),
+                 F.count_if(F.col("pays") == 0).alias("unmatched")))
 
 
 def order_settlement(orders: DataFrame, receipts: DataFrame) -> DataFrame:

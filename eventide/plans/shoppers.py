@@ -52,14 +52,14 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
                                         F.count_if("bought").alias("buyers"))
 
 
-def next_viewed_items(events: DataFrame, gap: str = "30 minutes", n: int = 10) -> DataFrame:
-    """``item_id, next_item_id, users, rnk``: the ``n`` items most shoppers viewed next within ``gap``.
+def item_steps(events: DataFrame, gap: str) -> DataFrame:
+    """``user_id, item_id, next_item_id``: shoppers who went from one item to another within ``gap``.
 
-    Views are put in order within blocks of time; the last view of a block is followed by the
+    Events are put in order within blocks of time; the last one of a block is followed by the
     first of the user's next one.
     """
     gap_us = to_millis(gap) * 1000
-    views = page_views_of(events).select(
+    views = events.select(
         "user_id", F.floor(F.unix_micros("ts") / F.lit(gap_us)).alias("block"),
         F.struct(F.unix_micros("ts").alias("us"), "item_id").alias("view")).distinct()
     inside = views.withColumn("before", F.lag("view").over(Window.partitionBy("user_id", "block").orderBy("view")))
@@ -67,8 +67,13 @@ def next_viewed_items(events: DataFrame, gap: str = "30 minutes", n: int = 10) -
     between = blocks.withColumn("before", F.lag("last").over(Window.partitionBy("user_id").orderBy("block")))
     steps = inside.select("user_id", "before", "view").unionByName(between.select("user_id", "before", "view"))
     close = F.col("view.us") - F.col("before.us") < F.lit(gap_us)
-    pairs = steps.where(close & (F.col("before.item_id") != F.col("view.item_id"))).select(
+    return steps.where(close & (F.col("before.item_id") != F.col("view.item_id"))).select(
         "user_id", F.col("before.item_id").alias("item_id"), F.col("view.item_id").alias("next_item_id")).distinct()
+
+
+def next_viewed_items(events: DataFrame, gap: str = "30 minutes", n: int = 10) -> DataFrame:
+    """``item_id, next_item_id, users, rnk``: the ``n`` items most shoppers viewed next within ``gap``."""
+    pairs = item_steps(page_views_of(events), gap)
     users = pairs.groupBy("item_id", "next_item_id").agg(F.count(F.lit(1)).alias("users"))
     return top_n(users, ["item_id"], [F.col("users").desc(), F.col("next_item_id").asc()], n)
 
