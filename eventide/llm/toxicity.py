@@ -7,7 +7,8 @@ factor for how significant the ratio is, so chance finds count for little and no
 competes with others for a place.  A logistic regression sets the factors.
 
 Ratios count every distinct labelled text once for each label, so copies of a text do not
-outweigh others.  The regression has a few dozen factors to find and is fitted on about
+outweigh others.  They learn from at most about ``label_limit`` labels, chosen by a hash: these
+are few enough to go to every task, so texts are never shuffled.  The regression has a few dozen factors to find and is fitted on about
 ``fit_rows`` of these texts, chosen by a hash, which bounds what the driver holds.  It sees each
 text by the ratios that the other texts give.  Labels are used nowhere else.
 
@@ -33,7 +34,6 @@ _PART = 1 << 20  # bytes of a text handled together
 _SMOOTHING = 1.0
 _LEVELS = np.array([0.5, 1, 1.5, 2, 3, 4, 5, 6, 8, 10, 14, 20])  # ratios over their standard errors
 _FACTOR_COUNT = 2 * (len(_LEVELS) + 1)  # levels of negative ratios, then of positive ones
-_SENT_LABELS = 1_000_000  # labels that are sent to every task; more are joined by a shuffle
 
 
 def _codes(text: bytes) -> Iterator[np.ndarray]:
@@ -111,18 +111,24 @@ def _fit_weights(x: np.ndarray, y: np.ndarray, ridge: float) -> np.ndarray:
     return weight
 
 
-def _distinct_texts(labelled: DataFrame) -> DataFrame:
-    """One row for each text and label; texts are shuffled only when there are very many."""
+def _drawn(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """All rows, or about ``limit`` of them, chosen by a hash of the key, if there are more."""
+    draws = 1 << 40
+    share = limit / max(limit, rows.count())
+    return rows.where(F.pmod(F.xxhash64(F.lit("drawn"), key), F.lit(draws)) < F.lit(int(share * draws)))
+
+
+def _distinct_texts(labelled: DataFrame, limit: int) -> DataFrame:
+    """One row for each text and label; the texts stay in their partitions."""
     rows = saved(labelled.where(F.col("toxic").isin(0, 1)).select(utf8("text").alias("text"), "toxic").select(
         "*", F.xxhash64("text").alias("draw"), F.monotonically_increasing_id().alias("place")), "toxicity")
-    first = saved(rows.groupBy("draw", "toxic").agg(F.min("place").alias("place")).select("place"), "toxicity-texts")
-    few = first.count() <= _SENT_LABELS
-    return rows.join(F.broadcast(first) if few else first, "place", "left_semi")
+    first = saved(rows.groupBy("draw", "toxic").agg(F.min("place").alias("place")), "toxicity-texts")
+    return rows.join(F.broadcast(_drawn(first, "draw", limit).select("place")), "place", "left_semi")
 
 
-def fit(labelled: DataFrame, fit_rows: int = 20_000, ridge: float = 1.0) -> Classifier:
-    """Train on documents with columns ``text`` and ``toxic`` (0 or 1)."""
-    rows = _distinct_texts(labelled)
+def fit(labelled: DataFrame, fit_rows: int = 20_000, ridge: float = 1.0, label_limit: int = 1_000_000) -> Classifier:
+    """Train on documents with columns ``text`` and ``toxic`` (0 or 1), at most about ``label_limit`` distinct ones."""
+    rows = _distinct_texts(labelled, label_limit)
     found = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
     sizes = np.array([found.get(0, 0), found.get(1, 0)])
     if not sizes.all():
@@ -155,12 +161,12 @@ def score_documents(docs: DataFrame, classifier: Classifier) -> DataFrame:
     return docs.withColumn("score", F.pandas_udf(score, "double")(utf8("text")))
 
 
-def toxicity_query(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+def toxicity_query(spark: SparkSession, data_dir: str, threshold: float = 0.7, label_limit: int = 1_000_000) -> DataFrame:
     """Toxicity of every document; a third of the ids is held out from training."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    few = labels.limit(_SENT_LABELS + 1).count() <= _SENT_LABELS
-    classifier = fit(docs.join(F.broadcast(labels) if few else labels, "doc_id"))
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(
+        ~held_out & F.col("toxic").isin(0, 1)).distinct()
+    classifier = fit(docs.join(F.broadcast(_drawn(labels, "doc_id", label_limit)), "doc_id"), label_limit=label_limit)
     return score_documents(docs, classifier).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

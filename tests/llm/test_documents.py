@@ -6,6 +6,7 @@ import math
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -108,6 +109,22 @@ def test_shards_only_give_rows_to_a_new_shard(spark):
         assert abs(len(moved) - 4000 / (shards + 1)) < 5 * math.sqrt(4000 / (shards + 1))
 
 
+def test_a_changed_weight_moves_documents_only_into_or_out_of_its_shard(spark):
+    ids = spark.range(6000).withColumnRenamed("id", "doc_id")
+    tree = [sharding.Shard(n // 6, n // 3, n, 1.0 + n % 3) for n in range(12)]
+    before = {r["doc_id"]: r["shard"] for r in sharding.shard_of(ids, tree).collect()}
+    for n, weight in ((4, 8.0), (8, 0.5), (11, 0.0)):
+        changed = [replace(shard, weight=weight) if shard.number == n else shard for shard in tree]
+        after = {r["doc_id"]: r["shard"] for r in sharding.shard_of(ids, changed).collect()}
+        moved = [(before[i], after[i]) for i in before if before[i] != after[i]]
+        assert moved and all((new if weight > tree[n].weight else old) == n for old, new in moved)
+        total = sum(shard.weight for shard in changed)
+        for shard in changed:
+            share = shard.weight / total
+            found = sum(number == shard.number for number in after.values())
+            assert abs(found - 6000 * share) <= 5 * math.sqrt(6000 * share)
+
+
 def test_slots_have_no_gaps(docs):
     placed = sharding.shard_of(docs.select("doc_id"), sharding.even_tree(3))
     slots = sharding.number_slots(placed, ["doc_id"], blocks=4).collect()
@@ -183,6 +200,15 @@ def test_toxicity_on_held_out_documents(spark):
     assert all(r["score"] < 0.01 for r in toxicity.score_documents(new, nobody).collect())
 
 
+def test_toxicity_learns_from_a_bounded_number_of_labels(spark):
+    texts = [(prose(i, 60) + (" you blorgish thing" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(1200)]
+    labelled = spark.createDataFrame(texts + texts[:50], "text string, toxic int")
+    assert toxicity._distinct_texts(labelled, 1200).count() == 1200
+    assert 300 < toxicity._distinct_texts(labelled, 400).count() < 500
+    scored = toxicity.score_documents(labelled, toxicity.fit(labelled, label_limit=400)).collect()
+    assert all((r["score"] >= 0.5) == bool(r["toxic"]) for r in scored)
+
+
 def test_toxic_words_count_beside_many_copies_of_one_text(spark):
     # all texts and words are made up
     def row(i: int) -> tuple:
