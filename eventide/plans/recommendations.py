@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.ranking import top_n
 from eventide.plans.shoppers import item_steps
+from eventide.session import stored
 from eventide.sources.ingest import behavior_events
 from eventide.sources.tables import read_raw
 
@@ -41,8 +42,8 @@ def item_links(events: DataFrame, interest: DataFrame, gap: str = "30 minutes",
     """
     steps = item_steps(events.where(F.col("behavior").isin(*INTEREST)), gap)
     wanted = interest.select("user_id", F.col("item_id").alias("next_item_id"), "interest")
-    pairs = steps.join(wanted, ["user_id", "next_item_id"]).groupBy("item_id", "next_item_id").agg(
-        F.sum("interest").alias("followed"), F.count(F.lit(1)).alias("shoppers"))
+    pairs = stored(steps.join(wanted, ["user_id", "next_item_id"]).groupBy("item_id", "next_item_id").agg(
+        F.sum("interest").alias("followed"), F.count(F.lit(1)).alias("shoppers")), "item-steps")
     everything = pairs.groupBy("item_id").agg(F.sum("followed").alias("all_followed"))
     best = top_n(pairs.where(F.col("shoppers") >= min_shoppers), ["item_id"],
                  [F.col("followed").desc(), F.col("next_item_id").asc()], n)
@@ -55,7 +56,7 @@ def item_recommendations(events: DataFrame, n: int = 10, links: int = 10, popula
 
     A shopper who knows nearly all of the ``popular`` most wanted items may get fewer than ``n``.
     """
-    interest = shopper_interest(events)
+    interest = stored(shopper_interest(events), "shopper-interest")
     wanted = interest.groupBy("item_id").agg(F.sum("interest").alias("wanted"))
     total = wanted.agg(F.sum("wanted")).first()[0] or 1
     favourites = wanted.orderBy(F.col("wanted").desc(), "item_id").limit(popular).collect()
