@@ -4,11 +4,11 @@ Two items are linked when shoppers went from one to the other within half an hou
 adds the interest they then showed in the second item, where a purchase tells more than a view.
 A shopper's candidates are the items linked to those they know, and the items most wanted overall.
 An item scores its share of all interest, and for each link how far the chance of moving on to it
-exceeds that share, so links to what everyone wants anyway add nothing.  Items a shopper has already viewed, put in the cart,
-marked or bought are not recommended.
+exceeds that share, so links to what everyone wants anyway add nothing.  Items a shopper has
+already viewed, put in the cart, marked or bought are not recommended.
 
 Links hold at most ``links`` items each, so candidates grow with the clickstream and not with its
-square, and an item or a crawler account with very many rows costs no task more than its links.
+square.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from eventide.sources.tables import read_raw
 
 INTEREST = {"pv": 1, "fav": 2, "cart": 3, "buy": 5}
 _UNIT = 1_000_000_000  # scores are summed as whole billionths, so their order never depends on the tasks
+_PARTS = 64
 
 
 def shopper_interest(events: DataFrame) -> DataFrame:
@@ -71,7 +72,12 @@ def item_recommendations(events: DataFrame, n: int = 10, links: int = 10, popula
     pulls = item_links(events, interest, n=links).join(
         F.broadcast(shares.withColumnRenamed("item_id", "next_item_id")), "next_item_id", "left").select(
             "item_id", "next_item_id", (F.floor(F.col("chance") * _UNIT) - share).alias("pull")).where("pull > 0")
-    linked = interest.join(pulls, "item_id").select(
+    # Shoppers of the most wanted items are dealt over many tasks, each with a copy of the few links.
+    hot = F.array_contains(order, F.col("item_id"))
+    dealt = interest.withColumn("part", F.when(hot, F.pmod(F.xxhash64("user_id"), F.lit(_PARTS))).otherwise(0).cast("int"))
+    copied = pulls.withColumn("part", F.explode(
+        F.when(hot, F.sequence(F.lit(0), F.lit(_PARTS - 1))).otherwise(F.array(F.lit(0)))))
+    linked = dealt.join(copied, ["item_id", "part"]).select(
         "user_id", F.col("next_item_id").alias("item_id"), (F.col("interest") * F.col("pull")).alias("pull"))
     nothing, new = F.lit(0).cast("long").alias("pull"), F.lit(False).alias("known")
     candidates = (linked.select("*", new)
