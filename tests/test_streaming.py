@@ -11,6 +11,7 @@ from eventide.plans import ads, items, orders, payments, traffic
 from eventide.sources.schemas import RAW_SCHEMAS
 from eventide.sources.tables import read_raw, with_stored_position
 from eventide.streaming import jobs, replay
+from eventide.streaming.state import STATE_PARTS
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck, spark_rows
 
@@ -248,3 +249,17 @@ def test_live_trigger_processes_new_files_as_they_land(spark, scratch):
         query.stop()
     got = {(r.window_end, r.pv) for r in spark.read.parquet(run.outputs["pv"]).collect()}
     assert (dt.datetime(2024, 3, 8, 1), 1) in got
+
+
+def _state_rows(spark, checkpoint: str) -> int:
+    return spark.read.format("statestore").load(checkpoint).count()
+
+
+def test_orders_are_matched_together_in_few_states(spark, scratch):
+    t0, schema = 1_709_856_000, RAW_SCHEMAS["order_log"]
+    rows = [(i, "create", None, t0 + i % 60) for i in range(3000)]
+    _write_chunk(spark, spark.createDataFrame(rows, schema), f"{scratch}/source")
+    stream = spark.readStream.schema(schema).parquet(f"{scratch}/source")
+    jobs._wait(jobs.start_order_timeouts(stream, 1000, scratch))
+    assert _state_rows(spark, f"{scratch}/_checkpoints/order_timeouts") <= STATE_PARTS
+    assert jobs.orders_awaiting_payment(spark, scratch, (t0 + 60) * 1_000_000).count() == 3000
