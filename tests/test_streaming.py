@@ -263,3 +263,15 @@ def test_orders_are_matched_together_in_few_states(spark, scratch):
     jobs._wait(jobs.start_order_timeouts(stream, 1000, scratch))
     assert _state_rows(spark, f"{scratch}/_checkpoints/order_timeouts") <= STATE_PARTS
     assert jobs.orders_awaiting_payment(spark, scratch, (t0 + 60) * 1_000_000).count() == 3000
+
+
+def test_clicks_of_many_users_are_numbered_together_in_few_states(spark, scratch):
+    t0, schema = 1_709_856_000, RAW_SCHEMAS["ad_click_log"]
+    rows = [(i, 1, None, None, t0 + i % 60) for i in range(3000)] + [(7, 1, "north", None, t0 + 100)] * 3
+    _write_chunk(spark, spark.createDataFrame(rows, schema), f"{scratch}/source")
+    _write_chunk(spark, spark.createDataFrame([(1, 1, None, None, t0 + 500)], schema), f"{scratch}/source")
+    stream = spark.readStream.schema(schema).parquet(f"{scratch}/source")
+    run = jobs._wait(jobs.start_click_cap(stream, 1000, scratch, max_count=2))
+    assert _state_rows(spark, f"{scratch}/_checkpoints/capped_clicks") <= STATE_PARTS
+    capped = spark.read.parquet(run.outputs["capped_clicks"]).groupBy("status").count()
+    assert {tuple(row) for row in capped.collect()} == {("pass", 3001), ("warn", 1), ("drop", 1)}
