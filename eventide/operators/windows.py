@@ -82,18 +82,23 @@ def sliding_count(df: DataFrame, ts: str, keys: Sequence[str], size: str | int,
                 .select(window_end_of(), *_cols(keys), count_name))
     if df.isStreaming:
         return _streaming_pane_count(df, ts, keys, size_ms, slide_ms, count_name)
-    per_window = size_ms // slide_ms
     pane = F.floor(F.unix_millis(F.col(ts)) / F.lit(slide_ms)).alias("__pane")
     panes = df.groupBy(pane, *_cols(keys)).agg(F.count(F.lit(1)).alias("__n"))
+    return windows_of_panes(panes, keys, size_ms, slide_ms, count_name)
+
+
+def windows_of_panes(panes: DataFrame, keys: Sequence[str], size_ms: int, slide_ms: int,
+                     count_name: str = "cnt") -> DataFrame:
+    """Sliding counts from the counts ``__n`` of keys per pane ``__pane``, its start over ``slide``."""
     # Window ``e`` (ending at e * slide) covers panes e - k .. e - 1 and belongs to
     # block (e - 1) // k.  A pane feeds the windows of its own block and, unless it
     # starts a block, of the next one, so each pane row is sent to at most two
     # blocks and every window is summed where its block lives.
-    k = F.lit(per_window)
+    k = F.lit(size_ms // slide_ms)
     p = F.col("__pane")
     blocks = F.array_distinct(F.array(F.floor(p / k), F.floor((p + k - F.lit(1)) / k)))
     routed = (panes.withColumn("__block", F.explode(blocks))
-              .repartition(_shuffle_partitions(df), *_cols(keys), F.col("__block")))
+              .repartition(_shuffle_partitions(panes), *_cols(keys), F.col("__block")))
     fanned = (routed
               .withColumn("__end", F.explode(F.sequence(p + F.lit(1), p + k)))
               .where(F.floor((F.col("__end") - F.lit(1)) / k) == F.col("__block")))

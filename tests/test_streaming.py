@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from eventide.plans import ads, items, orders, payments, traffic
+from eventide.plans import ads, items, orders, pages, payments, traffic
 from eventide.sources.schemas import RAW_SCHEMAS
 from eventide.sources.tables import read_raw, with_stored_position
 from eventide.streaming import jobs, replay
@@ -275,3 +275,18 @@ def test_clicks_of_many_users_are_numbered_together_in_few_states(spark, scratch
     assert _state_rows(spark, f"{scratch}/_checkpoints/capped_clicks") <= STATE_PARTS
     capped = spark.read.parquet(run.outputs["capped_clicks"]).groupBy("status").count()
     assert {tuple(row) for row in capped.collect()} == {("pass", 3001), ("warn", 1), ("drop", 1)}
+
+
+def test_pages_are_ranked_from_panes_across_restarts(spark, scratch):
+    start, schema = dt.datetime(2024, 3, 8), RAW_SCHEMAS["access_log"]
+    lines = [(f"10.0.0.1 - - {start + dt.timedelta(seconds=i * 97 + i // 12 * 900):%d/%m/%Y:%H:%M:%S} +0000 "
+              f"GET /{i * i % 7} 200 1",) for i in range(36)]
+    spark.createDataFrame(lines, schema).write.parquet(f"{scratch}/data/access_log.parquet")
+    closing = [tuple(replay.SENTINEL_ROWS["access_log"].values())]
+    for chunk in (lines[:15], lines[15:], closing):
+        _write_chunk(spark, spark.createDataFrame(chunk, schema), f"{scratch}/source")
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/source")
+        run = jobs._wait(jobs.start_hot_pages(stream, 3_600_000, scratch))
+        assert _state_rows(spark, f"{scratch}/_checkpoints/hot_pages") <= len(lines)
+    found = spark.read.parquet(run.outputs["hot_pages"]).drop("batch_id")
+    assert _same(found, pages.hot_pages_query(spark, f"{scratch}/data"))
