@@ -46,8 +46,8 @@ STREAM_JOBS = {
     "unique_visitors": (["behavior_log"], _counts(streams.unique_visitors_counts, "unique_visitors")),
     "unique_visitors_bitmap": (["behavior_log"], _counts(streams.unique_visitors_bitmap_counts,
                                                          "unique_visitors_bitmap")),
-    "hot_items": (["behavior_log"], lambda raw, delay, out, trigger: streams.start_ranking(
-        streams.item_counts(raw, delay), out, "hot_items", "item_id", 10, trigger)),
+    "hot_items": (["behavior_log"], lambda raw, delay, out, trigger:
+                  streams.start_hot_items(raw, delay, out, trigger=trigger)),
     "hot_items_changelog": (["behavior_log"], lambda raw, delay, out, trigger:
                             streams.start_hot_items_changelog(raw.sparkSession, raw, delay, out,
                                                               trigger=trigger)),

@@ -166,6 +166,12 @@ def start_window_ranking(events: DataFrame, base: str, name: str, key: str, n: i
     return StreamRun({name: path}, [query])
 
 
+def start_hot_items(raw: DataFrame, delay_ms: int, base: str, name: str = "hot_items", n: int = 10,
+                    size: str = "1 hour", slide: str = "5 minutes", trigger: dict | None = None) -> StreamRun:
+    views = page_views_of(behavior_events(raw).withWatermark("ts", _delay(delay_ms)))
+    return start_window_ranking(views, base, name, "item_id", n, size, slide, trigger)
+
+
 # ---------------------------------------------------------------- web log
 
 def start_hot_pages(raw_lines: DataFrame, delay_ms: int, base: str, n: int = 5,
@@ -430,19 +436,12 @@ def current_top_items(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- replay queries
 
-def _replay_counts(spark, data_dir, table, job, build, *, ranked: tuple | None = None):
+def _replay_counts(spark, data_dir, table, job, build):
     base, feeds = rp.prepare(spark, data_dir, [table], job)
     delay = feeds[0].delay_ms
 
-    def start(stream: DataFrame) -> StreamRun:
-        counts = build(stream, delay)
-        if ranked:
-            return start_ranking(counts, base, job, *ranked)
-        return start_counts(counts, base, job)
-
-    run = rp.replay(spark, feeds, start)
-    out = spark.read.parquet(run.outputs[job])
-    return out.drop("batch_id") if ranked else out
+    run = rp.replay(spark, feeds, lambda stream: start_counts(build(stream, delay), base, job))
+    return spark.read.parquet(run.outputs[job])
 
 
 def page_views_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,8 +465,9 @@ def channel_stats_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_items_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _replay_counts(spark, data_dir, "behavior_log", "hot_items_stream", item_counts,
-                          ranked=("item_id", 10))
+    base, feeds = rp.prepare(spark, data_dir, ["behavior_log"], "hot_items_stream")
+    run = rp.replay(spark, feeds, lambda clicks: start_hot_items(clicks, feeds[0].delay_ms, base))
+    return spark.read.parquet(run.outputs["hot_items"]).drop("batch_id")
 
 
 def hot_pages_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
