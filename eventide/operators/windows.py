@@ -9,17 +9,17 @@ Sliding windows use the pane rewrite when ``size`` is a multiple of
 counted per ``slide``-wide pane, with map-side partial aggregation, and only
 the pane counts are fanned out to the ``size / slide`` windows that contain
 them.  The pane counts are shuffled once by (keys, time block of one window
-size), each pane to at most two blocks, and fanned out after the shuffle, so
-the windows of a block are summed in place: the shuffle carries about two rows
-per (pane, key) instead of one per window, which matters when each event lies
-in 60 or 120 windows.  A hot key is spread over its time blocks.
+size), each pane to at most two blocks, where a running sum gives the count of
+each window: the shuffle carries at most three rows per (pane, key) instead of
+one per window, which matters when each event lies in 60 or 120 windows, and no
+task holds a table of windows.  A hot key is spread over its time blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.durations import spark_interval, to_millis
@@ -91,19 +91,30 @@ def windows_of_panes(panes: DataFrame, keys: Sequence[str], size_ms: int, slide_
                      count_name: str = "cnt") -> DataFrame:
     """Sliding counts from the counts ``__n`` of keys per pane ``__pane``, its start over ``slide``."""
     # Window ``e`` (ending at e * slide) covers panes e - k .. e - 1 and belongs to
-    # block (e - 1) // k.  A pane feeds the windows of its own block and, unless it
-    # starts a block, of the next one, so each pane row is sent to at most two
-    # blocks and every window is summed where its block lives.
-    k = F.lit(size_ms // slide_ms)
-    p = F.col("__pane")
-    blocks = F.array_distinct(F.array(F.floor(p / k), F.floor((p + k - F.lit(1)) / k)))
-    routed = (panes.withColumn("__block", F.explode(blocks))
+    # block (e - 1) // k.  A pane raises the counts from window p + 1 on and lowers them
+    # again after window p + k.  Unless it starts a block, that is in the next one, where
+    # it counts from the first window.  A running sum over a block's changes gives the
+    # count between one change and the next, so only finished rows are fanned out.
+    k, p = F.lit(size_ms // slide_ms), F.col("__pane")
+    block = F.floor(p / k)
+
+    def change(of_block: Column, at: Column, n: Column) -> Column:
+        return F.struct(of_block.alias("__block"), at.cast("bigint").alias("__from"), n.alias("__n"))
+
+    here = change(block, p + F.lit(1), F.col("__n"))
+    following = [change(block + F.lit(1), (block + F.lit(1)) * k + F.lit(1), F.col("__n")),
+                 change(block + F.lit(1), p + k + F.lit(1), -F.col("__n"))]
+    changes = F.when(p % k == 0, F.array(here)).otherwise(F.array(here, *following))
+    routed = (panes.select(*_cols(keys), F.explode(changes).alias("__change"))
+              .select(*_cols(keys), "__change.*")
               .repartition(_shuffle_partitions(panes), *_cols(keys), F.col("__block")))
-    fanned = (routed
-              .withColumn("__end", F.explode(F.sequence(p + F.lit(1), p + k)))
-              .where(F.floor((F.col("__end") - F.lit(1)) / k) == F.col("__block")))
-    return (fanned.groupBy("__block", "__end", *_cols(keys))
-            .agg(F.sum("__n").cast("bigint").alias(count_name))
+    in_order = Window.partitionBy(*_cols(keys), F.col("__block")).orderBy("__from")
+    block_end = (F.col("__block") + F.lit(1)) * k + F.lit(1)
+    counted = routed.select(
+        *_cols(keys), "__from", F.sum("__n").over(in_order).cast("bigint").alias(count_name),
+        F.coalesce(F.lead("__from").over(in_order), block_end).alias("__until"))
+    return (counted.where((F.col(count_name) > 0) & (F.col("__until") > F.col("__from")))
+            .withColumn("__end", F.explode(F.sequence(F.col("__from"), F.col("__until") - F.lit(1))))
             .select(F.timestamp_millis(F.col("__end") * F.lit(slide_ms)).alias("window_end"),
                     *_cols(keys), count_name))
 

@@ -11,6 +11,7 @@ from pyspark.sql.window import Window
 from eventide.operators import sequencing
 from eventide.operators.progress import prior_max
 from eventide.operators.sequencing import first_following, running_ordinal
+from eventide.operators.windows import sliding_count
 
 T0 = dt.datetime(2024, 3, 8)
 
@@ -80,3 +81,13 @@ def test_prior_max_over_blocks_matches_a_running_maximum(spark):
         assert result[i] == best
         if i % 3 != 0:
             best = v if best is None else max(best, v)
+
+
+def test_sliding_windows_are_finished_before_they_fan_out(spark):
+    rows = [(key, T0 + dt.timedelta(seconds=s)) for key, s in [("a", 0), ("a", 7), ("a", 61), (None, 59), ("b", 60), ("b", 60)]]
+    df = spark.createDataFrame(rows, "key string, ts timestamp")
+    counts = sliding_count(df, "ts", ["key"], "60 seconds", "5 seconds")
+    plain = df.groupBy(F.window("ts", "60 seconds", "5 seconds"), "key").count().select("window.end", "key", "count")
+    assert sorted(map(repr, map(tuple, counts.collect()))) == sorted(map(repr, map(tuple, plain.collect())))
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("explode(sequence(") < plan.index("Aggregate")  # no task gathers the windows again
