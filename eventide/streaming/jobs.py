@@ -62,11 +62,16 @@ def page_views_counts(raw: DataFrame, delay_ms: int, size: str = "1 hour") -> Da
 
 
 def unique_visitors_counts(raw: DataFrame, delay_ms: int, size: str = "1 hour") -> DataFrame:
-    """Exact distinct users per window as two chained streaming aggregations."""
+    """Exact distinct users per window as two chained streaming aggregations.
+
+    Users are dealt into a fixed number of parts by their hash, and the state holds one set of
+    users per window and part: a row per user would take far longer to find and save.
+    """
     events = page_views_of(behavior_events(raw).withWatermark("ts", _delay(delay_ms)))
-    per_user = events.groupBy(F.window("ts", f"{to_millis(size)} milliseconds").alias("window"),
-                              "user_id").agg(F.count(F.lit(1)).alias("__n"))
-    return (per_user.groupBy("window").agg(F.count(F.lit(1)).alias("uv"))
+    part = F.pmod(F.xxhash64("user_id"), F.lit(st.STATE_PARTS)).alias("__part")
+    per_part = events.groupBy(F.window("ts", f"{to_millis(size)} milliseconds").alias("window"),
+                              part).agg(F.size(F.collect_set("user_id")).alias("__users"))
+    return (per_part.groupBy("window").agg(F.sum("__users").cast("bigint").alias("uv"))
             .select(window_end_of(), "uv"))
 
 

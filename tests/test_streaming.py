@@ -290,3 +290,19 @@ def test_pages_are_ranked_from_panes_across_restarts(spark, scratch):
         assert _state_rows(spark, f"{scratch}/_checkpoints/hot_pages") <= len(lines)
     found = spark.read.parquet(run.outputs["hot_pages"]).drop("batch_id")
     assert _same(found, pages.hot_pages_query(spark, f"{scratch}/data"))
+
+
+def test_visitors_are_held_in_few_sets(spark, scratch):
+    t0, schema = 1_709_856_000, RAW_SCHEMAS["behavior_log"]
+    rows = [(i % 3000, i, 1, "pv", t0 + i % 60) for i in range(4000)]
+    _write_chunk(spark, spark.createDataFrame(rows, schema), f"{scratch}/source")
+    run = jobs.start_counts(jobs.unique_visitors_counts(spark.readStream.schema(schema).parquet(f"{scratch}/source"), 1000),
+                            scratch, "uv")
+    jobs._wait(run)
+    states = [spark.read.format("statestore").option("operatorId", i).load(f"{scratch}/_checkpoints/uv").count()
+              for i in range(2)]
+    assert 0 < max(states) <= STATE_PARTS
+    _write_chunk(spark, spark.createDataFrame([replay.SENTINEL_ROWS["behavior_log"]], schema), f"{scratch}/source")
+    jobs._wait(jobs.start_counts(jobs.unique_visitors_counts(
+        spark.readStream.schema(schema).parquet(f"{scratch}/source"), 1000), scratch, "uv"))
+    assert [row.uv for row in spark.read.parquet(run.outputs["uv"]).collect()] == [3000]
