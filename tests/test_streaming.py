@@ -306,3 +306,15 @@ def test_visitors_are_held_in_few_sets(spark, scratch):
     jobs._wait(jobs.start_counts(jobs.unique_visitors_counts(
         spark.readStream.schema(schema).parquet(f"{scratch}/source"), 1000), scratch, "uv"))
     assert [row.uv for row in spark.read.parquet(run.outputs["uv"]).collect()] == [3000]
+
+
+def test_changelog_holds_one_count_per_item_and_pane(spark, scratch):
+    t0, schema = 1_709_856_000, RAW_SCHEMAS["behavior_log"]
+    rows = [(i, i % 5, 1, "pv", t0 + i % 60) for i in range(40)]
+    _write_chunk(spark, spark.createDataFrame(rows, schema), f"{scratch}/source")
+    stream = spark.readStream.schema(schema).parquet(f"{scratch}/source")
+    jobs._wait(jobs.start_hot_items_changelog(spark, stream, 1000, scratch))
+    assert _state_rows(spark, f"{scratch}/_checkpoints/changelog") == 5
+    assert jobs.current_top_items(spark, scratch).count() == 12 * 5
+    jobs._wait(jobs.start_hot_items_changelog(spark, stream, 1000, f"{scratch}/uneven", size="50 minutes", slide="20 minutes"))
+    assert {r.cnt for r in jobs.current_top_items(spark, f"{scratch}/uneven").collect()} == {8}
