@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from eventide.plans import ads, items, orders, pages, payments, traffic
 from eventide.sources.schemas import RAW_SCHEMAS
 from eventide.sources.tables import read_raw, with_stored_position
 from eventide.streaming import jobs, replay
-from eventide.streaming.state import STATE_PARTS
+from eventide.streaming.state import NOT_PAID, STATE_PARTS, order_timeout_function
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck, spark_rows
 
@@ -265,6 +267,52 @@ def test_orders_are_matched_together_in_few_states(spark, scratch):
     assert jobs.orders_awaiting_payment(spark, scratch, (t0 + 60) * 1_000_000).count() == 3000
 
 
+class _PartState:
+    """Saved state of one part, as a state function sees it."""
+
+    def __init__(self):
+        self.get, self.watermark_ms, self.timeout_ms = None, 0, None
+
+    exists = property(lambda self: self.get is not None)
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark_ms
+
+    def setTimeoutTimestamp(self, moment_ms):
+        self.timeout_ms = moment_ms
+
+    def update(self, value):
+        self.get = value
+
+    def remove(self):
+        self.get = None
+
+
+def test_orders_of_a_part_are_matched_and_saved_as_whole_columns():
+    draw, state, match = random.Random(7), _PartState(), order_timeout_function(900_000_000)
+    times = range(0, 30_000, 2)
+    events = [(draw.randrange(4000), s * 1_000_000, 0, int(draw.random() < 0.4)) for s in times]
+    found = []
+    for at in (0, 5000, 10_000, 15_000):
+        batch = [pd.DataFrame(events[at:at + 5000], columns=["order_id", "ts_us", "seq", "kind"])] if at < 15_000 else []
+        state.watermark_ms = at * 2000 if batch else 40_000_000
+        lists = [row for out in match((0,), iter(batch), state) for row in out.itertuples(index=False)]
+        assert len(lists) <= 1
+        assert not state.exists or (len(state.get) == 1 and isinstance(state.get[0], bytes))
+        found += [tuple(map(int, creation)) for row in lists for creation in zip(*row)]
+    assert not state.exists
+
+    def first_pay(order_id, created_us):
+        return min((us for o, us, _, kind in events if kind and o == order_id and us >= created_us), default=None)
+
+    creations = [(o, us) for o, us, _, kind in events if not kind]
+    assert sorted(row[:2] for row in found) == sorted(creations)
+    for order_id, created_us, pay_us in found[::20]:
+        expected = first_pay(order_id, created_us)
+        in_time = expected is not None and expected < created_us + 900_000_000
+        assert pay_us == expected if in_time else pay_us == NOT_PAID or pay_us == expected
+
+
 def test_clicks_of_many_users_are_numbered_together_in_few_states(spark, scratch):
     t0, schema = 1_709_856_000, RAW_SCHEMAS["ad_click_log"]
     rows = [(i, 1, None, None, t0 + i % 60) for i in range(3000)] + [(7, 1, "north", None, t0 + 100)] * 3
