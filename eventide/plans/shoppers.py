@@ -40,16 +40,24 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
     """``item_id, viewers, carted, buyers``: shoppers by the last step they reached in order.
 
     A shopper has carted an item with a cart after the first view, and bought it with such a cart
-    before the last purchase, so two times per shopper and item decide about every cart.
+    before the last purchase.  The first and the last cart nearly always tell; the carts between
+    them are looked up only for shoppers whose first cart was too early and whose last was too late.
     """
-    pairs = events.where(F.col("behavior").isin("pv", "buy")).groupBy("user_id", "item_id").agg(
-        F.min(_time_of("pv")).alias("viewed"), F.max(_time_of("buy")).alias("bought")).where("viewed IS NOT NULL")
-    carts = events.where(F.col("behavior") == F.lit("cart")).select("user_id", "item_id", "ts").distinct()
-    steps = pairs.join(carts, ["user_id", "item_id"], "left").groupBy("user_id", "item_id").agg(
-        F.coalesce(F.bool_or(F.col("ts") >= F.col("viewed")), F.lit(False)).alias("carted"),
-        F.coalesce(F.bool_or(F.col("ts").between(F.col("viewed"), F.col("bought"))), F.lit(False)).alias("bought"))
-    return steps.groupBy("item_id").agg(F.count(F.lit(1)).alias("viewers"), F.count_if("carted").alias("carted"),
-                                        F.count_if("bought").alias("buyers"))
+    pairs = events.where(F.col("behavior").isin("pv", "cart", "buy")).groupBy("user_id", "item_id").agg(
+        F.min(_time_of("pv")).alias("viewed"), F.max(_time_of("buy")).alias("bought"),
+        F.min(_time_of("cart")).alias("first_cart"), F.max(_time_of("cart")).alias("last_cart")).where("viewed IS NOT NULL")
+    in_order = [F.col(cart).between(F.col("viewed"), F.col("bought")) for cart in ("first_cart", "last_cart")]
+    steps = pairs.select("item_id", F.lit(1).alias("viewed"), (F.col("last_cart") >= F.col("viewed")).alias("carted"),
+                         (in_order[0] | in_order[1]).alias("bought"))
+    unclear = pairs.where("first_cart < viewed AND viewed <= bought AND bought < last_cart")
+    carts = events.where(F.col("behavior") == F.lit("cart")).select("user_id", "item_id", "ts")
+    # Null-safe equality adds no filter to the pairs, so Spark shuffles them once for both uses.
+    same = F.col("c.user_id").eqNullSafe(F.col("p.user_id")) & F.col("c.item_id").eqNullSafe(F.col("p.item_id"))
+    between = carts.alias("c").join(unclear.alias("p"), same & F.col("ts").between(F.col("viewed"), F.col("bought"))).select(
+        "p.user_id", "p.item_id").distinct()
+    more = between.select("item_id", F.lit(0).alias("viewed"), F.lit(False).alias("carted"), F.lit(True).alias("bought"))
+    return steps.unionByName(more).groupBy("item_id").agg(
+        F.sum("viewed").alias("viewers"), F.count_if("carted").alias("carted"), F.count_if("bought").alias("buyers"))
 
 
 def item_steps(events: DataFrame, gap: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from eventide.plans import ads, arrival, items, market, orders, pages, payments, quality, traffic
+from eventide.plans import ads, arrival, items, market, orders, pages, payments, quality, shoppers, traffic
 from eventide.sources import ingest
 from tests.conftest import data_root
 
@@ -69,3 +69,9 @@ def test_sliding_counts_shuffle_pane_rows_not_window_rows(spark):
     routing = plan.index("REPARTITION_BY_NUM")
     fan_out = plan.index("explode(sequence")
     assert fan_out < routing
+
+
+def test_funnel_never_joins_all_viewers(spark):
+    plan = shoppers.purchase_funnel_query(spark, _data())._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner" in plan and "Join LeftOuter" not in plan
+    assert "first_cart" in plan[plan.index("Join Inner"):]

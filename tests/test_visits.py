@@ -8,6 +8,7 @@ import pytest
 
 from eventide.plans.conversions import ad_conversions
 from eventide.plans.payments import order_settlement
+from eventide.plans.shoppers import purchase_funnel
 from eventide.plans.visits import user_sessions
 from eventide.sources import ingest
 from eventide.sources.tables import read_raw_csv
@@ -52,6 +53,16 @@ def test_settlement_counts_distinct_charges_and_receipts(spark):
                    (2, None, after(1), 0, 0), (3, after(2), None, 0, 0)]
 
 
+@pytest.mark.parametrize("carts, bought, reached", [
+    ((1, 20, 90), 50, (1, 1, 1)), ((1, 90), 50, (1, 1, 0)), ((1, 10, 90), 10, (1, 1, 1)),
+    ((1, 5), 50, (1, 0, 0)), ((10,), 10, (1, 1, 1)), ((90,), 50, (1, 1, 0)), ((1, 20, 90), 5, (1, 1, 0)),
+])
+def test_any_cart_between_view_and_purchase_counts_once(spark, carts, bought, reached):
+    steps = [("pv", 10), ("pv", 60), ("buy", bought), *(("cart", s) for s in carts)]
+    rows = [(1, 5, None, kind, after(s)) for kind, s in steps * 2]
+    assert [tuple(r) for r in purchase_funnel(spark.createDataFrame(rows, EVENT)).collect()] == [(5, *reached)]
+
+
 @pytest.mark.parametrize("table, typed, good, bad", [
     ("ad_click_log", ingest.ingest_ad_clicks, "1,2,north,,1709856000", "1,2,north,town,soon"),
     ("order_log", ingest.ingest_orders, "1,create,,1709856000", "1,create,,soon"),
