@@ -91,17 +91,18 @@ def order_settlement(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     came, are confirmed.
     """
     is_pay = F.col("event_type") == F.lit("pay")
-    charges = (orders.groupBy("order_id", F.when(is_pay, F.col("tx_id")).alias("tx_id"))
-               .agg(F.min(F.when(~is_pay, F.col("ts"))).alias("create_ts"),
-                    F.min(F.when(is_pay, F.col("ts"))).alias("pay_ts")))
-    # Most rows have no transaction; the order spreads them over the join's tasks.
-    spread = F.when(F.col("tx_id").isNull(), F.col("order_id"))
-    charges = charges.withColumn("spread", F.coalesce(spread, F.lit(0)))
-    receipted = (receipts.where(F.col("tx_id").isNotNull()).select("tx_id").distinct()
-                 .withColumn("spread", F.lit(0).cast("bigint")).withColumn("receipted", F.lit(True)))
-    return (charges.join(receipted, ["tx_id", "spread"], "left").groupBy("order_id")
-            .agg(F.min("create_ts").alias("create_ts"), F.min("pay_ts").alias("pay_ts"),
-                 F.count("tx_id").alias("charges"), F.count("receipted").alias("confirmed")))
+    charges = orders.where(is_pay & F.col("tx_id").isNotNull()).select("order_id", "tx_id").distinct()
+    receipted = receipts.where(F.col("tx_id").isNotNull()).select("tx_id").distinct().withColumn("receipted", F.lit(1))
+    never = F.lit(None).cast("timestamp")
+    charged = charges.join(receipted, "tx_id", "left").select(
+        "order_id", never.alias("create_ts"), never.alias("pay_ts"), F.lit(1).alias("charge"), "receipted")
+    none = F.lit(None).cast("int")
+    # Only charges are joined; creations and payments need no more than their order.
+    events = orders.select("order_id", F.when(~is_pay, F.col("ts")).alias("create_ts"),
+                           F.when(is_pay, F.col("ts")).alias("pay_ts"), none.alias("charge"), none.alias("receipted"))
+    return events.unionByName(charged).groupBy("order_id").agg(
+        F.min("create_ts").alias("create_ts"), F.min("pay_ts").alias("pay_ts"),
+        F.count("charge").alias("charges"), F.count("receipted").alias("confirmed"))
 
 
 # ---------------------------------------------------------------- queries

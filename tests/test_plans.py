@@ -71,6 +71,12 @@ def test_sliding_counts_shuffle_pane_rows_not_window_rows(spark):
     assert fan_out < routing
 
 
+def test_settlement_joins_charges_only(spark):
+    plan = payments.order_settlement_query(spark, _data())._jdf.queryExecution().optimizedPlan().toString()
+    # creations and payments keep out of the join with receipts, so their times are never sorted for it
+    assert "min(" not in plan[plan.index("Join "):]
+
+
 def test_funnel_never_joins_all_viewers(spark):
     plan = shoppers.purchase_funnel_query(spark, _data())._jdf.queryExecution().optimizedPlan().toString()
     assert "Join Inner" in plan and "Join LeftOuter" not in plan
