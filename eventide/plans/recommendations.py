@@ -8,7 +8,8 @@ exceeds that share, so links to what everyone wants anyway add nothing.  Items a
 already viewed, put in the cart, marked or bought are not recommended.
 
 Links hold at most ``links`` items each, so candidates grow with the clickstream and not with its
-square.
+square.  Where few bytes become many rows, rows are dealt over all shuffle partitions: Spark joins
+partitions by their bytes, and one task would hold most shoppers.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.ranking import top_n
 from eventide.plans.shoppers import item_steps
-from eventide.session import stored
+from eventide.session import shuffle_partitions, stored
 from eventide.sources.ingest import behavior_events
 from eventide.sources.tables import read_raw
 
@@ -42,7 +43,8 @@ def item_links(events: DataFrame, interest: DataFrame, gap: str = "30 minutes",
     item.  ``doubt`` is added to the latter, so items seen a few times promise little.
     """
     steps = item_steps(events.where(F.col("behavior").isin(*INTEREST)), gap)
-    wanted = interest.select("user_id", F.col("item_id").alias("next_item_id"), "interest")
+    wanted = interest.select("user_id", F.col("item_id").alias("next_item_id"), "interest").repartition(
+        shuffle_partitions(events.sparkSession), "user_id", "next_item_id")
     pairs = stored(steps.join(wanted, ["user_id", "next_item_id"]).groupBy("item_id", "next_item_id").agg(
         F.sum("interest").alias("followed"), F.count(F.lit(1)).alias("shoppers")), "item-steps")
     everything = pairs.groupBy("item_id").agg(F.sum("followed").alias("all_followed"))
@@ -66,7 +68,8 @@ def item_recommendations(events: DataFrame, n: int = 10, links: int = 10, popula
     order = F.array(*(F.lit(row["item_id"]) for row in favourites)).cast("array<bigint>")
 
     known = F.collect_set(F.when(F.array_contains(order, F.col("item_id")), F.col("item_id")))
-    unknown = interest.groupBy("user_id").agg(known.alias("known")).select(
+    tasks = shuffle_partitions(events.sparkSession)
+    unknown = interest.repartition(tasks, "user_id").groupBy("user_id").agg(known.alias("known")).select(
         "user_id", F.explode(F.slice(F.array_except(order, "known"), 1, n)).alias("item_id"))
     share = F.coalesce("share", F.lit(0))
     pulls = item_links(events, interest, n=links).join(
@@ -83,6 +86,7 @@ def item_recommendations(events: DataFrame, n: int = 10, links: int = 10, popula
     candidates = (linked.select("*", new)
                   .unionByName(unknown.select("*", nothing, new))
                   .unionByName(interest.select("user_id", "item_id", nothing, F.lit(True).alias("known")))
+                  .repartition(tasks, "user_id", "item_id")
                   .groupBy("user_id", "item_id").agg(F.sum("pull").alias("pull"), F.bool_or("known").alias("known")))
     scored = candidates.where(~F.col("known")).join(F.broadcast(shares), "item_id", "left").select(
         "user_id", "item_id", ((F.col("pull") + share) / _UNIT).alias("score"))

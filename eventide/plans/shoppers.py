@@ -18,6 +18,7 @@ from eventide.functions.durations import to_millis
 from eventide.functions.eventtime import utc_day
 from eventide.operators.ranking import top_n
 from eventide.plans.items import page_views_of
+from eventide.session import shuffle_partitions
 from eventide.sources.ingest import behavior_events, ingest_ad_clicks
 from eventide.sources.tables import read_raw
 
@@ -64,12 +65,14 @@ def item_steps(events: DataFrame, gap: str) -> DataFrame:
     """``user_id, item_id, next_item_id``: shoppers who went from one item to another within ``gap``.
 
     Events are put in order within blocks of time; the last one of a block is followed by the
-    first of the user's next one.
+    first of the user's next one.  Blocks are dealt over all shuffle partitions, as Spark would
+    otherwise join small ones until a task holds too much to sort.
     """
     gap_us = to_millis(gap) * 1000
     views = events.select(
         "user_id", F.floor(F.unix_micros("ts") / F.lit(gap_us)).alias("block"),
-        F.struct(F.unix_micros("ts").alias("us"), "item_id").alias("view")).distinct()
+        F.struct(F.unix_micros("ts").alias("us"), "item_id").alias("view")).distinct().repartition(
+            shuffle_partitions(events.sparkSession), "user_id", "block")
     inside = views.withColumn("before", F.lag("view").over(Window.partitionBy("user_id", "block").orderBy("view")))
     blocks = views.groupBy("user_id", "block").agg(F.min("view").alias("view"), F.max("view").alias("last"))
     between = blocks.withColumn("before", F.lag("last").over(Window.partitionBy("user_id").orderBy("block")))

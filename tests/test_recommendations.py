@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 
 from eventide.plans.recommendations import INTEREST, item_recommendations
+from eventide.plans.shoppers import item_steps
 
 START = dt.datetime(2024, 3, 8)
 EVENT = "user_id long, item_id long, category_id int, behavior string, ts timestamp"
@@ -72,3 +74,12 @@ def test_a_new_shopper_is_offered_what_others_bought_next(spark):
     got = item_recommendations(spark.createDataFrame(rows, EVENT)).where("user_id = 50").orderBy("rnk").collect()
     assert [r["item_id"] for r in got] == [2, 9, 3]
     assert item_recommendations(spark.createDataFrame([], EVENT)).count() == 0
+
+
+def test_shoppers_are_dealt_over_all_tasks_however_few_bytes_they_take(spark):
+    events = spark.createDataFrame([(1, 2, 1, "pv", START), (1, 3, 1, "buy", START)], EVENT)
+    for result, dealt in ((item_recommendations(events), ["user_id", "user_id, item_id"]),
+                          (item_steps(events, "30 minutes"), ["user_id, block"])):
+        plan = re.sub(r"#\d+L?", "", result._jdf.queryExecution().executedPlan().toString())
+        for keys in dealt:
+            assert re.search(rf"hashpartitioning\({keys}, \d+\), REPARTITION_BY_NUM", plan)
